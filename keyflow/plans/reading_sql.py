@@ -4,8 +4,12 @@ Each constant states what one job of :mod:`keyflow.plans.reading_jobs` or
 :mod:`keyflow.plans.text_jobs` returns; the tests run both and compare.
 """
 
-# Each seq once; copies of a delivery are identical rows.
-DISTINCT_READINGS = "WITH d AS (SELECT DISTINCT * FROM readings)"
+# Each seq once; copies of a delivery are identical rows. (Grouping by seq rather
+# than SELECT DISTINCT also sidesteps a DuckDB planner issue with NaN filters.)
+DISTINCT_READINGS = """WITH d AS (
+  SELECT seq, any_value(sensor_id) AS sensor_id, any_value(ts_s) AS ts_s,
+         any_value(temperature) AS temperature, any_value(arrival_ts) AS arrival_ts
+  FROM readings GROUP BY seq)"""
 USABLE = "temperature IS NOT NULL AND NOT isnan(temperature)"
 
 READINGS_DEDUP_SQL = "SELECT DISTINCT * FROM readings"
