@@ -202,18 +202,18 @@ def running(
         else:
             summary_cols.append(_SUMMARY[a.kind](v).alias(a.name))
     summary = base.groupBy(*part).agg(*summary_cols)
-    prior = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prior_cols = {}
     for a in aggs:
         s = F.col(a.name)
         if a.kind == "first":
-            prior_cols[f"_pre_{a.name}"] = F.first(s, ignorenulls=True).over(prior)
+            prior_cols[f"_pre_{a.name}"] = F.first(s, ignorenulls=True).over(earlier)
         elif a.kind == "last":
-            prior_cols[f"_pre_{a.name}"] = F.last(s, ignorenulls=True).over(prior)
+            prior_cols[f"_pre_{a.name}"] = F.last(s, ignorenulls=True).over(earlier)
         else:
             fn = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum,
                   "argmax": F.max, "argmin": F.min}[a.kind]
-            prior_cols[f"_pre_{a.name}"] = fn(s).over(prior)
+            prior_cols[f"_pre_{a.name}"] = fn(s).over(earlier)
     prefix = summary.withColumns(prior_cols).select(*part, *prior_cols.keys())
 
     joined = rows.join(prefix, on=part, how="left")
