@@ -16,21 +16,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_keep_leading(value: Column | str, delimiter: str) -> Column:
+def split_keep_leading(value: Column | str, delimiter: str, limit: int = -1) -> Column:
     """Split at every ``delimiter`` and drop the trailing empty pieces.
 
     This is the classic ``String.split`` rule of the JVM: an empty line gives one
     empty piece, a line made only of delimiters gives none, and leading or inner
-    empty pieces stay. ``\\z`` anchors at the true end of the text, so a final
-    carriage return is kept as part of the last piece.
+    empty pieces stay. Only the delimiter itself is trimmed, so a final
+    carriage return is kept as part of the last piece. With a positive
+    ``limit`` the last piece holds the rest of the line unsplit.
     """
     v = _col(value)
-    d = re.escape(delimiter)
-    stripped = F.regexp_replace(v, f"(?:{d})+\\z", "")
+    # Trimming a single character needs no regular expression; the split of a
+    # single literal character takes the JVM's fast path as well.
+    stripped = F.rtrim(v, F.lit(delimiter))
     return (
         F.when(v == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, d, -1))
+        .otherwise(F.split(stripped, re.escape(delimiter), limit))
     )
 
 

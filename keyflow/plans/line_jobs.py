@@ -17,6 +17,7 @@ from keyflow.config import ship_to_workers
 from keyflow.operators import alerts, count_windows, partitioning, rolling, time_windows, transforms
 from keyflow.operators import watermarks as wm
 from keyflow.operators.dedup import MESSAGE_KEY
+from keyflow.operators.scan import Buckets, plan_buckets
 from keyflow.sinks import index, jdbc, kv
 from keyflow.sources.lines import classify_lines, origin, parse_readings
 from keyflow.sources.tables import read_table
@@ -31,6 +32,11 @@ def _parsed(spark: SparkSession, tables_dir: str, keep: list[str] | None = None)
     return parse_readings(_lines(spark, tables_dir), keep=keep)
 
 
+def _buckets(spark: SparkSession, tables_dir: str) -> Buckets:
+    """Scan buckets sized from the raw lines' seq column, so planning reads one column."""
+    return plan_buckets(read_table(spark, tables_dir, "reading_lines", spread=False), "seq")
+
+
 def parse_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed readings from every valid line; redeliveries stay separate rows."""
     return _parsed(spark, tables_dir)
@@ -92,12 +98,12 @@ def _usable_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_max_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running maximum per sensor, keeping the sensor's first timestamp."""
-    return rolling.rolling_max(_usable_parsed(spark, tables_dir))
+    return rolling.rolling_max(_usable_parsed(spark, tables_dir), buckets=_buckets(spark, tables_dir))
 
 
 def rolling_reduce_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running maximum per sensor with each arriving row's own timestamp."""
-    return rolling.rolling_reduce(_usable_parsed(spark, tables_dir))
+    return rolling.rolling_reduce(_usable_parsed(spark, tables_dir), buckets=_buckets(spark, tables_dir))
 
 
 def route_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,17 +151,19 @@ def partition_job(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
 
 def keyed_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbers each parsed reading within its sensor."""
-    return rolling.keyed_running_count(_parsed(spark, tables_dir))
+    return rolling.keyed_running_count(_parsed(spark, tables_dir), buckets=_buckets(spark, tables_dir))
 
 
 def operator_state_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of parsed readings so far over all sensors, at every reading."""
-    return rolling.running_record_count(_parsed(spark, tables_dir).select("seq"))
+    return rolling.running_record_count(
+        _parsed(spark, tables_dir).select("seq"), buckets=_buckets(spark, tables_dir)
+    )
 
 
 def temperature_jump_alerts(spark: SparkSession, tables_dir: str, threshold: float = 10.0) -> DataFrame:
     """Alerts where consecutive readings of a sensor differ by at least ``threshold``."""
-    return alerts.jump_alerts(_parsed(spark, tables_dir), threshold)
+    return alerts.jump_alerts(_parsed(spark, tables_dir), threshold, buckets=_buckets(spark, tables_dir))
 
 
 def merge_reading_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,11 +192,16 @@ def window_apply_job(spark: SparkSession, tables_dir: str, size_s: int = 5) -> D
 
 def count_window_average_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At every 2nd reading of a sensor, the mean of its last 10 readings."""
-    return count_windows.sliding_count_average(_parsed(spark, tables_dir), size=10, slide=2)
+    return count_windows.sliding_count_average(
+        _parsed(spark, tables_dir), size=10, slide=2, buckets=_buckets(spark, tables_dir)
+    )
 
 
 def _classified_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wm.classify_lateness(_parsed(spark, tables_dir), size_s=15, delay_s=2, lateness_s=60)
+    return wm.classify_lateness(
+        _parsed(spark, tables_dir), size_s=15, delay_s=2, lateness_s=60,
+        buckets=_buckets(spark, tables_dir),
+    )
 
 
 def watermark_window_min_job(spark: SparkSession, tables_dir: str, flush: bool = True) -> DataFrame:
@@ -198,7 +211,7 @@ def watermark_window_min_job(spark: SparkSession, tables_dir: str, flush: bool =
 
 def allowed_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window minimum with 60 s allowed lateness: on-time, update and late emissions."""
-    return wm.allowed_lateness(_classified_lines(spark, tables_dir))
+    return wm.allowed_lateness(_classified_lines(spark, tables_dir), buckets=_buckets(spark, tables_dir))
 
 
 def kafka_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:

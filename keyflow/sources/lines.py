@@ -31,7 +31,9 @@ TRIM_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _fields(value: Column) -> Column:
-    return split_keep_leading(value, ",")
+    # Validation needs fields 1 to 3 and whether at least 3 exist; a fourth
+    # piece holding the rest of the line keeps long junk lines cheap.
+    return split_keep_leading(value, ",", limit=4)
 
 
 def classify_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -90,7 +92,18 @@ def parse_readings(
         tagged = tagged.withColumn(
             "reason", F.when(F.col("reason").isNotNull(), failure.cast("string"))
         )
-    return tagged.filter(F.col("reason").isNull()).select(
+    # Valid lines become a one-element array that is exploded; invalid ones an
+    # empty one. A predicate on the generated columns cannot be pushed below
+    # the generator, so the split and checks are evaluated once per line
+    # rather than copied into every downstream filter.
+    typed = F.struct(
+        F.col("sensor_id").alias("sensor_id"), F.col("ts_s").alias("ts_s"),
+        F.col("temperature").alias("temperature"),
+    )
+    valid_rows = F.when(F.col("reason").isNull(), F.array(typed)).otherwise(
+        F.array().cast("array<struct<sensor_id:string,ts_s:bigint,temperature:double>>")
+    )
+    return tagged.select("seq", *keep, F.inline(valid_rows)).select(
         "seq", "sensor_id", "ts_s", "temperature", *keep
     )
 

@@ -69,9 +69,20 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table with its fixed schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one landed table with its fixed schema.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has cores
+    (a small table stored as one row group) is hash-partitioned by its id column
+    first, so the parsing and projection that follow use every core. A large
+    table already scans in many splits and is left alone.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, SCHEMAS[name].fieldNames()[0])
+    return df
 
 
 def stream_table(
