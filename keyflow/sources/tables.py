@@ -69,13 +69,14 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one landed table with its fixed schema.
 
     With ``spread``, a scan that yields fewer splits than the cluster has cores
     (a small table stored as one row group) is hash-partitioned by its id column
-    first, so the parsing and projection that follow use every core. A large
-    table already scans in many splits and is left alone.
+    first, so CPU-heavy parsing that follows uses every core. A large table
+    already scans in many splits and is left alone. It costs an exchange, so it
+    is off unless asked for.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
     if spread:
