@@ -24,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import components, group_bounds, keep, map_batches
+from keyflow.llm.tables import components, group_bounds, joined_groups, keep, map_batches
 from keyflow.llm.words import hash_words, mix, ngram_hashes, slices, split_words
 
 BUCKET_BITS = 19
 #: A block of sets to compare holds about so many shingles on each side, and a set counts as this many more.
 BLOCK_SHINGLES, SET_COST = 200_000, 200
+CHECKED_GROUP = 1000
 #: What one compared member of a list costs against one posted row, as measured.
 COMPARE_COST = 0.05
 LARGEST_SMALL_SET = 64
@@ -117,7 +118,7 @@ def _post(size: int, percent: int, order: np.ndarray, weight: np.ndarray, light:
                     of.append(rank[second])
                 keys.append(post)
                 nodes.append(np.full(len(post), node, np.uint64))
-                centres.append(np.full(len(post), -int(weight[buckets].mean()), np.int64))
+                centres.append(np.full(len(post), -int(1000 * weight[buckets].mean()), np.int64))
                 spread = by_rank[np.concatenate(of)] // group_rows + 1
                 salts.append(np.where(spread > 1, (node >> 1) % spread, -1).astype(np.int32))
             if keys:
@@ -157,17 +158,8 @@ def linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent:
         overlap += held[left] @ held[right].T
     union = sizes[left][:, None] + sizes[right][None, :] - overlap
     near = 100 * overlap.astype(np.float64) >= percent * union
-    group = np.arange(len(sets))
     i, j = np.nonzero(near)
-    i, j = np.flatnonzero(left)[i], np.flatnonzero(right)[j]
-    while True:
-        before = group.copy()
-        low = np.minimum(group[i], group[j])
-        np.minimum.at(group, i, low)
-        np.minimum.at(group, j, low)
-        group = group[group]
-        if (group == before).all():
-            return group
+    return joined_groups(len(sets), np.flatnonzero(left)[i], np.flatnonzero(right)[j])
 
 
 def _compare(percent: int):
@@ -207,9 +199,28 @@ def _chunks(members: DataFrame, column: str, of: str) -> DataFrame:
     return members.join(total, "centre").withColumn(column, F.pmod(F.xxhash64("node"), of).cast("int"))
 
 
+def _promising(members: DataFrame, percent: int, light: int) -> DataFrame:
+    """Drop the members of a centre's lists that share too few rare shingles to be similar to any other member.
+
+    Similar sets share at least ``percent * (a + b) / (100 + percent)`` shingles, of which
+    the common ones can hold all but one of the ``percent`` / 100 of the larger set. So
+    two large sets of equal size meet in many lists. Very large groups stay as they are.
+    """
+    members = members.join(members.groupBy("centre").agg(F.count("*").alias("all")), "centre")
+    other = members.select("centre", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "keys")))
+    least = (
+        f"ceil({percent} * (n + other_n) / {100 + percent}) - ceil({percent} * greatest(n, other_n) / 100) + 1"
+        f" <= least(keys, other_keys) or least(n, other_n) <= {light}"
+    )
+    able = F.expr(f"node != other_node and 100 * least(n, other_n) >= {percent} * greatest(n, other_n) and ({least})")
+    same = members["centre"] == other["centre"]
+    checked = members.where(f"all <= {CHECKED_GROUP}").join(other, same & able, "left_semi")
+    return checked.union(members.where(f"all > {CHECKED_GROUP}")).drop("all", "keys")
+
+
 def _first_blocks(members: DataFrame) -> DataFrame:
     """Each centre against all members of its lists."""
-    dealt = _chunks(members, "j", "of").select("centre", F.lit(0).alias("i"), "j", F.lit(2).alias("side"), "node")
+    dealt = _chunks(members.where("node != centre"), "j", "of").select("centre", F.lit(0).alias("i"), "j", F.lit(2).alias("side"), "node")
     own = dealt.select("centre", "i", "j", F.lit(1).alias("side"), F.col("centre").alias("node")).distinct()
     return dealt.union(own)
 
@@ -259,11 +270,14 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 75, group_rows:
         docs, _post(size, percent, order, tally, light, group_rows), "key long, salt int, centre long, digest long"
     )
     lists = group_bounds(posted.select("key", "salt", F.struct("centre", "digest").alias("own")), "key", "own")
-    pairs = lists.selectExpr("own.digest", "first.digest as middle").where("digest != middle").distinct()
+    pairs = lists.groupBy("own.digest", F.col("first.digest").alias("middle")).agg(F.count("*").alias("keys"))
+    keys = pairs.groupBy("digest").agg(F.sum("keys").alias("keys"))
+    pairs = pairs.drop("keys").join(keys, "digest")
 
     classes = texts.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"))
     middles = classes.select(F.col("digest").alias("middle"), F.col("node").alias("centre"))
-    members = keep(pairs.join(classes, "digest").join(middles, "middle").select("centre", "node", "n"))
+    members = pairs.join(classes, "digest").join(middles, "middle").select("centre", "node", "n", "keys")
+    members = keep(_promising(keep(members), percent, light))
     wanted = members.select("node").union(members.select("centre")).distinct()
     sets = docs.join(wanted, docs["doc_id"] == wanted["node"], "left_semi")
     sets = keep(map_batches(sets, _sets(size), "node long, shingles binary"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,3 +69,16 @@ def group_bounds(rows: DataFrame, key: str, value: str) -> DataFrame:
     whole = parts.groupBy(key).agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first != last")
     parts = parts.drop("first", "last").join(whole, key).select(bounds.columns)
     return bounds.where("salt < 0").union(parts)
+
+
+def joined_groups(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` items, the smallest item that it reaches over the links ``left`` to ``right``."""
+    group = np.arange(count)
+    while True:
+        before = group.copy()
+        low = np.minimum(group[left], group[right])
+        np.minimum.at(group, left, low)
+        np.minimum.at(group, right, low)
+        group = group[group]
+        if (group == before).all():
+            return group
