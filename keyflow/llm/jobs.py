@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyflow.config import table_path
-from keyflow.llm import jaccard, mixing, pieces, rules, suffixes
+from keyflow.config import new_run_dir, table_path
+from keyflow.llm import classifier, jaccard, mixing, pieces, rules, suffix_tree, suffixes, vectors, warc
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -45,3 +46,39 @@ def piece_model(folder: str | None = None) -> str:
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document as a sampled sequence of SentencePiece ids."""
     return pieces.sample_pieces(read(spark, tables_dir, "documents"), piece_model())
+
+
+def id_remainder(parts: int) -> Column:
+    """Splits documents by a hash of their ids, so that the split never changes."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the quality of every document, having learnt from two thirds of the labels."""
+    docs = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").where(id_remainder(3) != 1)
+    scores = classifier.score(docs, classifier.fit(docs, labels.select("doc_id", F.col("quality").alias("label"))))
+    held_out = F.coalesce(id_remainder(3) == 1, F.lit(False))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document under a language model that has learnt from six sevenths of them."""
+    docs = read(spark, tables_dir, "documents")
+    scores = suffix_tree.score_texts(docs, docs.where(id_remainder(7) != 2))
+    return scores.withColumn("held_out", F.coalesce(id_remainder(7) == 2, F.lit(False)))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link the embeddings whose cosine is 0.95 or more."""
+    return vectors.similar_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write a WARC record for every page, read the archive back and describe its records."""
+    folder = new_run_dir(spark, "warc")
+    warc.write_archive(read(spark, tables_dir, "pages"), folder)
+    return warc.read_archive(spark, folder).select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        warc.base32_sha1(F.col("payload")).alias("payload_digest"), "record_type", "refers_to",
+    )
