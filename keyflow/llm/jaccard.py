@@ -24,13 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import components, group_bounds, joined_groups, keep, map_batches
+from keyflow.llm.tables import components, group_bounds, joined_groups, keep, likely, map_batches
 from keyflow.llm.words import hash_words, mix, ngram_hashes, slices, split_words
 
 BUCKET_BITS = 19
 #: A block of sets to compare holds about so many shingles on each side, and a set counts as this many more.
 BLOCK_SHINGLES, SET_COST = 200_000, 200
-CHECKED_GROUP = 1000
 #: What one compared member of a list costs against one posted row, as measured.
 COMPARE_COST = 0.05
 LARGEST_SMALL_SET = 64
@@ -204,18 +203,18 @@ def _promising(members: DataFrame, percent: int, light: int) -> DataFrame:
 
     Similar sets share at least ``percent * (a + b) / (100 + percent)`` shingles, of which
     the common ones can hold all but one of the ``percent`` / 100 of the larger set. So
-    two large sets of equal size meet in many lists. Very large groups stay as they are.
+    two large sets of equal size meet in many lists. Of the members of one size, the one
+    in the most lists stands for all.
     """
-    members = members.join(members.groupBy("centre").agg(F.count("*").alias("all")), "centre")
-    other = members.select("centre", *(F.col(c).alias(f"other_{c}") for c in ("node", "n", "keys")))
-    least = (
-        f"ceil({percent} * (n + other_n) / {100 + percent}) - ceil({percent} * greatest(n, other_n) / 100) + 1"
-        f" <= least(keys, other_keys) or least(n, other_n) <= {light}"
+    best = members.groupBy(F.col("centre").alias("other"), F.col("n").alias("other_n")).agg(
+        F.max(F.struct("keys", "node")).alias("best"), F.count("*").alias("times")
     )
-    able = F.expr(f"node != other_node and 100 * least(n, other_n) >= {percent} * greatest(n, other_n) and ({least})")
-    same = members["centre"] == other["centre"]
-    checked = members.where(f"all <= {CHECKED_GROUP}").join(other, same & able, "left_semi")
-    return checked.union(members.where(f"all > {CHECKED_GROUP}")).drop("all", "keys")
+    able = F.expr(
+        f"(node != best.node or times > 1) and 100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
+        f" and (least(n, other_n) <= {light} or least(keys, best.keys) >= 1"
+        f" + ceil({percent} * (n + other_n) / {100 + percent}) - ceil({percent} * greatest(n, other_n) / 100))"
+    )
+    return members.join(best, (members["centre"] == best["other"]) & able, "left_semi").drop("keys")
 
 
 def _first_blocks(members: DataFrame) -> DataFrame:
@@ -258,9 +257,9 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 75, group_rows:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     measured = keep(map_batches(docs, _measure(size), "bucket int, doc_id long, n long, digest long"))
     texts = measured.where("bucket is null").select("doc_id", "n", "digest")
-    counts = measured.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = measured.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     tally = np.zeros(1 << BUCKET_BITS, np.int64)
-    tally[counts["bucket"]] = counts["n"]
+    tally[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
     order = np.empty(len(tally), np.uint64)
     order[np.argsort(tally, kind="stable")] = np.arange(len(tally), dtype=np.uint64)
     sizes = {r["n"]: r["count"] for r in texts.where(f"n <= {LARGEST_SMALL_SET}").groupBy("n").count().collect()}
@@ -279,8 +278,8 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 75, group_rows:
     members = pairs.join(classes, "digest").join(middles, "middle").select("centre", "node", "n", "keys")
     members = keep(_promising(keep(members), percent, light))
     wanted = members.select("node").union(members.select("centre")).distinct()
-    sets = docs.join(wanted, docs["doc_id"] == wanted["node"], "left_semi")
-    sets = keep(map_batches(sets, _sets(size), "node long, shingles binary"))
+    rows = likely(docs.where("doc_id is not null"), wanted, "doc_id").join(wanted.toDF("doc_id"), "doc_id", "left_semi")
+    sets = keep(map_batches(rows, _sets(size), "node long, shingles binary"))
 
     links = keep(_verify(_first_blocks(members), sets, percent))
     later = _verify(_later_blocks(members, components(links)), sets, percent)

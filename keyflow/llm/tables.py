@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from keyflow.config import ship_to_workers
 
+ID_BUCKETS = 1 << 21
+
 
 def keep(df: DataFrame) -> DataFrame:
     """Write a table to the shared checkpoint folder and go on from there, so that lost executors cost no earlier step."""
@@ -29,6 +31,23 @@ def map_batches(
     return df.mapInArrow(work, schema)
 
 
+def likely(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """Drop most rows whose ``column`` isn't in ``ids``, before a join that drops the rest.
+
+    Texts that no join needs are then never shuffled. The table of hashed ids has a fixed size.
+    """
+    bucket = lambda name: F.pmod(F.xxhash64(name), F.lit(ID_BUCKETS)).cast("int").alias("_bucket")
+    wanted = np.zeros(ID_BUCKETS, bool)
+    wanted[ids.select(bucket(ids.columns[0])).distinct().toArrow()["_bucket"].to_numpy()] = True
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = batch.filter(pa.array(wanted[batch.column("_bucket").to_numpy()]))
+            yield kept.drop_columns(["_bucket"])
+
+    return map_batches(rows.select("*", bucket(column)), work, rows.schema)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of the edges ``(a, b)``: one row ``(node, root)`` per node, root being its smallest node.
 
