@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.tables import group_bounds, keep, map_batches
+from keyflow.llm.tables import group_bounds, keep, likely, map_batches
 from keyflow.llm.words import hash_words, ngram_hashes, slices, split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -104,13 +104,14 @@ def repeated_passages(
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where("doc_id is not null and text is not null")
-    kept = keep(map_batches(docs, _keep_suffixes(min_words, opening), "anchor long, doc_id long"))
+    kept = map_batches(docs, _keep_suffixes(min_words, opening), "anchor long, doc_id long")
     shared = (
         kept.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
         .where("low < high").select("anchor", (F.floor(F.col("n") / group_rows) + 1).cast("int").alias("spread"))
     )
     matched = kept.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "spread")).alias("matched"))
-    near = docs.join(matched.hint("shuffle_hash"), "doc_id")
+    matched = keep(matched)
+    near = likely(docs, matched.select("doc_id"), "doc_id").join(matched.hint("shuffle_hash"), "doc_id")
     starts = map_batches(near, _extend(min_words, opening), "passage long, salt int, doc_id long, start int, run int")
     found = group_bounds(starts, "passage", "doc_id").select(
         "doc_id", "start", (F.col("start") + F.col("run") + min_words - 1).alias("end"), "first",
