@@ -90,9 +90,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, parts: int =
         F.pmod("order", F.lit(parts)).alias("part"), "order", "label", F.col("text").cast("string").alias("text")
     )
     learnt = rows.groupBy("part").applyInArrow(_learn_part, "at int, weight double")
-    learnt = learnt.groupBy("at").agg((F.sum("weight") / parts).alias("weight")).toPandas()
+    learnt = learnt.groupBy("at").agg((F.sum("weight") / parts).alias("weight")).toArrow()
     weights = np.zeros(DIMENSIONS + 1)
-    weights[learnt["at"]] = learnt["weight"]
+    weights[learnt["at"].to_numpy()] = learnt["weight"].to_numpy()
     return weights
 
 

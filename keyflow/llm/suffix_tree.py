@@ -26,6 +26,8 @@ from keyflow.llm.words import hash_words, row_of, slices, split_words
 
 DEPTH = 6
 STRETCH = 512
+#: A context needs so many occurrences for a test of its next bytes.
+LEAST = 20
 END = "\n"
 #: The share of all tokens from which on a word's count is sent to every task: at most 4 million words.
 FREQUENT = 2.5e-7
@@ -73,72 +75,56 @@ def end_word() -> np.uint64:
     return hash_words(pa.array([END]))[0]
 
 
-def _divergent(counts: np.ndarray, parents: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _divergent(counts: np.ndarray, parents: np.ndarray) -> np.ndarray:
     """Whether a context's next bytes gain more over the shorter context than their number would by chance."""
-    share = counts / np.maximum(sizes[:, None], 1)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.where(counts > 0, counts * np.log(share / parents), 0).sum(axis=1)
-    return gain > 0.5 * (counts > 0).sum(axis=1) * np.log(np.maximum(sizes, 2))
+    sizes = counts.sum(axis=1, keepdims=True)
+    gain = (counts * np.log(np.where(counts > 0, counts / sizes / parents, 1))).sum(axis=1)
+    return gain > 0.5 * (counts > 0).sum(axis=1) * np.log(np.maximum(sizes[:, 0], 2))
 
 
-def build_automaton(contexts: dict[int, dict[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def build_automaton(
+    length: np.ndarray, context: np.ndarray, following: np.ndarray, n: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The column of each byte; for each state and column, the next state and the log10 probability.
 
-    ``contexts`` has, by length, the counts of the 256 next bytes of each frequent
-    context, as numbers whose last byte is the latest. State 0 has no context.
+    The arguments list how often each byte follows each frequent context. A context is a
+    number whose last byte is the latest. State 0 has no context. Bytes that never
+    occurred are alike in every state, so they share the last column.
     """
-    root = contexts.get(0, {}).get(0, np.zeros(256)) + 1.0
-    chances = {(0, 0): root / root.sum()}
-    chosen: set[tuple[int, int]] = {(0, 0)}
-    for length in sorted(set(contexts) - {0}):
-        keys = list(contexts[length])
-        short = 256 ** (length - 1)
-        keys = [key for key in keys if (length - 1, key % short) in chances]
-        if not keys:
-            continue
-        counts = np.stack([contexts[length][key] for key in keys])
-        parents = np.stack([chances[length - 1, key % short] for key in keys])
-        sizes, kinds = counts.sum(axis=1), (counts > 0).sum(axis=1)
-        smooth = (counts + kinds[:, None] * parents) / (sizes + kinds)[:, None]
-        for key, row, kept in zip(keys, smooth, _divergent(counts, parents, sizes), strict=True):
-            chances[length, key] = row
-            if kept:
-                chosen.add((length, key))
-    for length, key in sorted(chosen, reverse=True):  # every beginning and ending of a context is a state too
-        if length:
-            chosen |= {(length - 1, key // 256), (length - 1, key % 256 ** (length - 1))}
-    states = {state: place for place, state in enumerate(sorted(chosen | _closed(chosen)))}
-    follow, logs = np.zeros((len(states), 256), np.int32), np.empty((len(states), 256), np.float32)
-    for (length, key), place in states.items():
-        logs[place] = np.log10(chances[length, key])
-    by_length: dict[int, list[tuple[int, int]]] = {}
-    for length, key in states:
-        by_length.setdefault(length, []).append((length, key))
-    for length in sorted(by_length):
-        for state in by_length[length]:
-            if length:
-                follow[states[state]] = follow[states[length - 1, state[1] % 256 ** (length - 1)]]
-        for _, key in by_length.get(length + 1, []):
-            follow[states[length, key // 256], key % 256] = states[length + 1, key]
-    # Bytes that never occurred are alike in every state, so they share the last column.
-    seen = np.flatnonzero(root > 1)
-    unseen = np.flatnonzero(root == 1)[:1]
+    seen = np.unique(following[length == 0])
     column = np.full(256, len(seen), np.uint8)
     column[seen] = np.arange(len(seen))
-    kept = np.append(seen, unseen)
-    return column, follow[:, kept], logs[:, kept]
-
-
-def _closed(chosen: set[tuple[int, int]]) -> set[tuple[int, int]]:
-    """All parts of the chosen contexts."""
-    found, fresh = set(chosen), set(chosen)
-    while fresh:
-        fresh = {
-            part for length, key in fresh if length
-            for part in ((length - 1, key // 256), (length - 1, key % 256 ** (length - 1)))
-        } - found
-        found |= fresh
-    return found
+    counts = np.zeros((1, len(seen) + 1), np.float32)
+    counts[0, column[following[length == 0]]] = n[length == 0]
+    keys, chances = [np.zeros(1, np.int64)], [(counts + 1) / (counts.sum() + 256)]
+    chosen, shorter, earlier = [np.ones(1, bool)], [np.zeros(1, int)], [np.zeros(1, int)]
+    for size in range(1, DEPTH + 1):
+        own = np.flatnonzero(length == size)
+        for k in range(size):  # contexts don't reach into the gap before a text
+            own = own[(context[own] >> (8 * k)) & 255 > 0]
+        known, row = np.unique(context[own], return_inverse=True)
+        counts = np.zeros((len(known), len(seen) + 1), np.float32)
+        counts[row, column[following[own]]] = n[own]
+        parent = np.searchsorted(keys[-1], known & ((1 << (8 * (size - 1))) - 1))
+        parents, kinds = chances[-1][parent], (counts > 0).sum(axis=1, keepdims=True)
+        earlier.append(np.searchsorted(keys[-1], known >> 8))
+        shorter.append(parent)
+        keys.append(known)
+        chances.append((counts + kinds * parents) / (counts.sum(axis=1, keepdims=True) + kinds))
+        chosen.append(_divergent(counts, parents))
+    for size in range(DEPTH, 0, -1):  # every beginning and ending of a context is a state too
+        chosen[size - 1][shorter[size][chosen[size]]] = True
+        chosen[size - 1][earlier[size][chosen[size]]] = True
+    first = np.append(0, np.cumsum([x.sum() for x in chosen]))
+    states = [start + np.cumsum(x) - 1 for start, x in zip(first, chosen, strict=False)]
+    follow = np.zeros((first[-1], len(seen) + 1), np.int32)
+    for size in range(DEPTH + 1):
+        if size:
+            follow[first[size] : first[size + 1]] = follow[states[size - 1][shorter[size][chosen[size]]]]
+        if size < DEPTH:
+            longer = chosen[size + 1]
+            follow[states[size][earlier[size + 1][longer]], column[keys[size + 1][longer] & 255]] = states[size + 1][longer]
+    return column, follow, np.log10(np.concatenate([x[y] for x, y in zip(chances, chosen, strict=True)]))
 
 
 def walk(data: np.ndarray, column: np.ndarray, follow: np.ndarray, logs: np.ndarray) -> np.ndarray:
@@ -215,17 +201,14 @@ def score_texts(docs: DataFrame, training: DataFrame, min_share: float = 5e-6) -
     parts = runs.select("value", "n", sizes).withColumn("value", F.expr("value & (shiftleft(1L, 8 * (length + 1)) - 1)"))
     parts = parts.groupBy("length", "value").agg(F.sum("n").alias("n"))
     parts = parts.withColumn("context", F.shiftright("value", 8))
-    often = parts.groupBy("length", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= min_share * least)
-    contexts: dict[int, dict[int, np.ndarray]] = {}
-    found = parts.join(often, ["length", "context"]).select("length", "context", "value", "n").toPandas()
-    for length, context, value, n in found.itertuples(index=False):
-        contexts.setdefault(length, {}).setdefault(context, np.zeros(256))[value & 255] = n
-    automaton = build_automaton(contexts)
-
-    known = words.where(F.col("n") >= FREQUENT * tokens).orderBy("value").toPandas()
-    hashes = known["value"].to_numpy(np.int64).view(np.uint64)
+    often = parts.groupBy("length", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(LEAST, min_share * least))
+    found = parts.join(often, ["length", "context"]).select("length", "context", (F.col("value") % 256).alias("next"), "n").toArrow()
+    automaton = build_automaton(*(column.to_numpy() for column in found.columns))
+
+    known = words.where(F.col("n") >= FREQUENT * tokens).toArrow()
+    hashes = known["value"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    work = _score(automaton, hashes[order], known["n"].to_numpy(np.int64)[order])
+    work = _score(automaton, hashes[order], known["n"].to_numpy()[order])
     numbered = docs.select("doc_id", text, F.monotonically_increasing_id().alias("row"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = map_batches(
