@@ -47,18 +47,20 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. The payload
     is the HTML in UTF-8, and null is an empty one. Of the records with equal payloads of
     at least ``min_bytes`` bytes, the one with the largest ``page_id`` is a response and the
-    others revisit it; all others are responses. A null URL leaves its header line out.
+    others revisit it; all others are responses. A null URL leaves its header line out, and
+    rows without a ``page_id`` are left out.
     """
     payload = F.coalesce(F.encode(F.col("html").cast("string"), "UTF-8"), F.lit(b""))
-    pages = pages.select("page_id", "url", payload.alias("payload"))
+    pages = pages.where("page_id is not null").select("page_id", "url", payload.alias("payload"))
     known = keep(pages.select(
         "page_id", "url", F.octet_length("payload").cast("long").alias("bytes"), F.sha2("payload", 256).alias("digest"),
         base32_sha1(F.col("payload")).alias("sha1"),
     ))
     holders = keep(known.groupBy("digest").agg(F.max("page_id").alias("holder")))
     known.join(holders, "digest").select("digest", _header(min_bytes).alias("header")).write.parquet(f"{folder}/headers")
-    kept = pages.join(holders, pages["page_id"].eqNullSafe(holders["holder"]), "left_semi")
-    kept.select(F.sha2("payload", 256).alias("digest"), "payload").dropDuplicates(["digest"]).write.parquet(f"{folder}/payloads")
+    # Equal ids meet in this join, so repeated rows go without another shuffle.
+    kept = pages.withColumn("digest", F.sha2("payload", 256)).join(holders.withColumnRenamed("holder", "page_id"), ["page_id", "digest"], "left_semi")
+    kept.dropDuplicates(["page_id", "digest"]).select("digest", "payload").write.parquet(f"{folder}/payloads")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
