@@ -7,7 +7,7 @@ their own shuffle (``dedup=True``) instead of paying for a separate one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators import count_windows, keyed_state, rolling, sessions, time_windows, transforms
@@ -67,6 +67,11 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _utc_day(seconds: str) -> Column:
+    """The UTC date of epoch seconds, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(seconds) / 86400).cast("int"))
+
+
 def lateness_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct reading with its watermark, 15 s window and lateness class."""
     return _classified(spark, tables_dir).select(
@@ -77,7 +82,7 @@ def lateness_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-time, update and late readings per sensor and event-time day."""
     c = _classified(spark, tables_dir)
-    day = F.to_date(F.timestamp_seconds("ts_s"))
+    day = _utc_day("ts_s")
     return c.groupBy("sensor_id", day.alias("day")).agg(
         F.count(F.when(F.col("kind") == wm.ON_TIME, 1)).alias("n_on_time"),
         F.count(F.when(F.col("kind") == wm.UPDATE, 1)).alias("n_update"),
@@ -128,7 +133,7 @@ def keyed_history(spark: SparkSession, tables_dir: str, depth: int = 5) -> DataF
 def keyed_latest_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor, a map from event-time day to the temperature of its latest usable arrival."""
     r = _readings(spark, tables_dir).filter(usable())
-    return keyed_state.keyed_latest_map(r, F.to_date(F.timestamp_seconds("ts_s")))
+    return keyed_state.keyed_latest_map(r, _utc_day("ts_s"))
 
 
 def simulated_readings(

@@ -24,8 +24,8 @@ BAD_TIMESTAMP = "bad_timestamp"
 BAD_TEMPERATURE = "bad_temperature"
 
 # Accepted forms of the timestamp field and of the trimmed temperature field.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(NaN|Infinity)$"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+NUMBER_PATTERN = r"\A[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 # Characters trimmed around the temperature: the JVM's trim set (U+0000..U+0020).
 TRIM_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 

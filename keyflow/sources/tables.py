@@ -89,12 +89,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a landed table as a file stream: new files in its folder become new micro-batches.
-
-    The folder may hold other tables, so the stream only picks files named like
-    the table.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Read a landed table, one file or a folder of part files, as a stream: new files become new micro-batches."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(table_path(tables_dir, name))

@@ -37,12 +37,15 @@ from keyflow.sinks import kv as kv_sink
 from keyflow.sources.lines import classify_lines, origin
 from keyflow.streaming.runner import BatchContext, MicroBatchJob
 
-COPY_HORIZON = "1 second"
+TOPIC = "sensor"
 
 
-def distinct_readings_stream(readings: DataFrame, horizon: str = COPY_HORIZON) -> DataFrame:
-    """A readings stream with each ``seq`` once, even when a copy comes in a later batch."""
-    return readings.withWatermark("arrival_ts", horizon).dropDuplicates(["seq", "arrival_ts"])
+def distinct_readings_stream(readings: DataFrame) -> DataFrame:
+    """A readings stream with each ``seq`` once, however late a copy or a reading comes.
+
+    The stream's state keeps the ``seq`` of every reading seen, and nothing else of it.
+    """
+    return readings.dropDuplicates(["seq"])
 
 
 def merge_latest(prior: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -612,7 +615,7 @@ def topic_ingest_job(run_dir: str) -> MicroBatchJob:
     """Each topic message's value once, unparsed."""
 
     def step(batch: DataFrame, ctx: BatchContext) -> None:
-        new = _new_records(batch).filter(F.col("topic").isNotNull())
+        new = _new_records(batch).filter(F.col("topic") == TOPIC)
         ctx.emit("messages", new.select("kafka_partition", "kafka_offset", "value"))
 
     return MicroBatchJob(
@@ -624,7 +627,7 @@ def topic_etl_job(run_dir: str) -> MicroBatchJob:
     """Topic messages parsed and re-published as reading text; unparseable ones quarantined."""
 
     def step(batch: DataFrame, ctx: BatchContext) -> None:
-        tagged = classify_lines(_new_records(batch).filter(F.col("topic").isNotNull())).persist()
+        tagged = classify_lines(_new_records(batch).filter(F.col("topic") == TOPIC)).persist()
         ok = tagged.filter(F.col("reason").isNull())
         ctx.emit("messages", ok.select("kafka_partition", "kafka_offset",
                                        transforms.reading_text().alias("value")))

@@ -25,6 +25,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,11 +80,8 @@ class MicroBatchJob:
 
     def state(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame:
         schema = self.states[name]
-        if batch_id >= 0:
-            try:
-                return spark.read.schema(schema).parquet(self.state_path(name, batch_id))
-            except AnalysisException:
-                pass
+        if batch_id >= 0:  # a missing state is an error: only the first batch starts afresh
+            return spark.read.schema(schema).parquet(self.state_path(name, batch_id))
         if name in self.initial:
             return self.initial[name]
         return spark.createDataFrame([], schema)
@@ -114,8 +112,21 @@ class MicroBatchJob:
         query.awaitTermination()
         if query.exception():
             raise query.exception()
+        if self.last_batch < 0:
+            self.last_batch = self.last_kept(stream.sparkSession)
         return self.last_batch
 
+    def last_kept(self, spark: SparkSession) -> int:
+        """The latest batch of earlier runs that left state, or -1: a restart may find nothing new."""
+        batches = [-1]
+        for name in self.states:
+            try:
+                kept = spark.read.parquet(f"{self.run_dir}/state/{name}")
+            except AnalysisException:
+                continue  # no batch has run yet
+            batches.append(kept.agg(F.coalesce(F.max("batch"), F.lit(-1))).first()[0])
+        return max(batches)
+
     def output(self, spark: SparkSession, name: str) -> DataFrame:
         """All rows of output ``name`` written so far."""
         schema = self.outputs[name]

@@ -23,11 +23,12 @@ SCHEMA = pa.schema([
 
 
 def _write_parts(folder, table: pd.DataFrame, cuts):
-    """Write ``table`` as readings-<k>.parquet files, one per seq range, oldest first."""
+    """Write ``table`` as part files of the table folder, one per seq range, oldest first."""
+    os.makedirs(os.path.join(folder, "readings.parquet"))
     bounds = [table.seq.min()] + list(cuts) + [table.seq.max() + 1]
     for k, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         part = table[(table.seq >= lo) & (table.seq < hi)]
-        path = os.path.join(folder, f"readings-{k:03d}.parquet")
+        path = os.path.join(folder, "readings.parquet", f"part-{k:03d}.parquet")
         pq.write_table(pa.Table.from_pandas(part, schema=SCHEMA, preserve_index=False), path)
         stamp = time.time() - 1000 + k
         os.utime(path, (stamp, stamp))
@@ -41,7 +42,7 @@ def landed(spark, sf_small):
     seqs = table.seq.to_numpy()
     _write_parts(folder, table, [seqs[len(seqs) // 4], seqs[len(seqs) // 2], seqs[3 * len(seqs) // 4]])
     # A repeated delivery arriving in a later file than the original.
-    extra = os.path.join(folder, "readings-999.parquet")
+    extra = os.path.join(folder, "readings.parquet", "part-999.parquet")
     pq.write_table(pa.Table.from_pandas(table.iloc[[5]], schema=SCHEMA, preserve_index=False), extra)
     os.utime(extra, (time.time(), time.time()))
     batch = spark.createDataFrame(table).select(
@@ -83,26 +84,29 @@ def test_window_jobs_across_batches(spark, landed):
 
 def test_restart_continues_without_loss_or_repeat(spark, landed, tmp_path):
     folder, batch = landed
-    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    parts = os.path.join(folder, "readings.parquet")
+    files = sorted(os.listdir(parts))
     first = tmp_path / "landing"
-    first.mkdir()
+    table = first / "readings.parquet"
+    table.mkdir(parents=True)
     for name in files[:2]:
-        os.link(os.path.join(folder, name), first / name)
+        os.link(os.path.join(parts, name), table / name)
     run_dir = new_run_dir(spark, "test_restart")
     jobs.record_count_job(run_dir).run(_stream(spark, str(first)))
     for name in files[2:]:
-        os.link(os.path.join(folder, name), first / name)
+        os.link(os.path.join(parts, name), table / name)
     job = jobs.record_count_job(run_dir)
     job.run(_stream(spark, str(first)))
     got = job.output(spark, "rows")
     assert got.count() == batch.count()
     assert sorted(r["count"] for r in got.collect()) == list(range(1, batch.count() + 1))
+    assert jobs.record_count_job(run_dir).run(_stream(spark, str(first))) == job.last_batch  # nothing new
 
 
 def test_replaying_a_batch_rewrites_the_same_rows(spark, landed):
     folder, batch = landed
     job = jobs.kv_latest_job(new_run_dir(spark, "test_replay"))
-    rows = spark.read.option("pathGlobFilter", "readings*.parquet").parquet(folder)
+    rows = spark.read.parquet(os.path.join(folder, "readings.parquet"))
     job(rows.dropDuplicates(["seq"]), 0)
     first = sorted(job.state(spark, "hash", 0).collect())
     job(rows.dropDuplicates(["seq"]), 0)
