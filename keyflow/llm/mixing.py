@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PERIOD = 10_000
-CHUNK_ROWS = 100_000
+CHUNK_ROWS = 2_000
 
 
 def parts_of_period(weights: Mapping[str | None, float], period: int) -> dict[str | None, int]:
@@ -89,7 +89,8 @@ def interleave(
     period = sum(parts.values())
 
     # The length of all earlier rows of a source: within chunks of its rows, then over the chunks.
-    rows = rows.join(F.broadcast(table), rows["source"].eqNullSafe(table["_source"]))
+    sizes = table.select("_source", "_chunks")
+    rows = rows.join(F.broadcast(sizes), rows["source"].eqNullSafe(sizes["_source"])).drop("_source")
     rows = rows.withColumn("_chunk", F.pmod("_order", "_chunks"))
     inside = Window.partitionBy("source", "_chunk").orderBy("_order", "doc_id", "chars")
     rows = rows.withColumn("_before", F.sum("chars").over(inside.rowsBetween(Window.unboundedPreceding, 0)) - F.col("chars"))
@@ -98,6 +99,9 @@ def interleave(
     chunks = chunks.select("_of", "_k", (F.sum("_sum").over(over) - F.col("_sum")).alias("_base"))
     rows = rows.join(chunks, rows["source"].eqNullSafe(chunks["_of"]) & (rows["_chunk"] == chunks["_k"]))
 
+    # The slots come last, so that no shuffle carries them.
+    slots_of = table.drop("_chunks")
+    rows = rows.join(F.broadcast(slots_of), rows["source"].eqNullSafe(slots_of["_source"]))
     start = F.col("_base") + F.col("_before")
     rows = rows.withColumns({"block": F.floor(start / block_chars), "offset": F.pmod(start, F.lit(block_chars))})
     return rows.withColumns({
