@@ -93,4 +93,5 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    # Spark streams a single file only when a pattern names it; this one matches nothing else.
+    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
