@@ -6,14 +6,16 @@ drawing each last piece in proportion to those sums gives an exact sample. The
 draws depend only on the row's key and the place in its text, so a rerun or another
 partitioning gives the same pieces.
 
-A batch works on all its words at once: the forward pass runs over distinct words,
-and each step back draws a piece for every word of the batch.
+Words are worked on many at a time: the forward pass runs over distinct words, and
+each step back draws a piece for every word. Chances are whole numbers, so rounding
+doesn't depend on which words happen to share a batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from keyflow.llm.words import BASE, INVERSE, mix, powers, slices
 SPACE = 0x20
 #: Longer runs without a space are cut here; sums of products stay in range.
 LONGEST = 48
+#: Texts are worked on in parts of about so many bytes: a part takes some hundred times its size in memory.
+PART_BYTES = 1 << 19
 BYTE_WEIGHT = 1e-5
 
 
@@ -143,7 +147,22 @@ def segment(data: np.ndarray, rows: np.ndarray, keys: np.ndarray, vocabulary: Vo
                 cut[at] = True
                 at += LONGEST
         starts = np.flatnonzero(cut)
-        lengths = np.diff(np.append(starts, len(data)))
+    row = np.searchsorted(rows, starts, side="right") - 1
+    state = mix(keys[row] + (starts - rows[row]).astype(np.uint64))
+    parts = np.searchsorted(starts, np.arange(PART_BYTES, len(data), PART_BYTES)).tolist()
+    chosen = []
+    for low, high in pairwise([0, *parts, len(starts)]):
+        if low < high:
+            first, end = starts[low], starts[high] if high < len(starts) else len(data)
+            chosen.append(_draw(data[first:end], starts[low:high] - first, state[low:high], vocabulary))
+    chosen = np.concatenate(chosen)
+    used = np.append(0, np.cumsum(chosen >= 0))
+    return chosen[chosen >= 0], np.diff(used[np.append(rows, len(data))])
+
+
+def _draw(data: np.ndarray, starts: np.ndarray, state: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Cut the words that begin at ``starts`` into pieces: for each byte the piece that begins there, or -1."""
+    lengths = np.diff(np.append(starts, len(data)))
     bounds = np.append(starts, len(data)).astype(np.int64)
     words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
     coded = words.dictionary_encode()
@@ -169,30 +188,28 @@ def segment(data: np.ndarray, rows: np.ndarray, keys: np.ndarray, vocabulary: Vo
 
     order = np.argsort(ends, kind="stable")  # runs of each length are in order already
     begins, ends, ids = begins[order], ends[order], ids[order]
-    share = reach[begins] * weight[order] / reach[ends]
+    share = (reach[begins] * weight[order] / reach[ends] * 2.0**32).astype(np.int64)
     total = np.cumsum(share)
     group = np.append(True, ends[1:] != ends[:-1])
     before = (total - share)[group][np.cumsum(group) - 1]
-    bound = ends + np.minimum(total - before, 1.0)
-    bound[np.append(group[1:], True)] = ends[np.append(group[1:], True)] + 1.0
+    bound = (ends << 32) + np.minimum(total - before, 1 << 32)
+    last = np.append(group[1:], True)
+    bound[last] = (ends[last] + 1) << 32
 
-    row = np.searchsorted(rows, starts, side="right") - 1
-    state = mix(keys[row] + (starts - rows[row]).astype(np.uint64))
     seen = np.argsort(which)  # equal words together read the same memory
     word = which[seen]
     first, state, at = (own[:-1] + np.arange(len(sizes)))[word], state[seen], lengths[seen]
     at, shift = first + at, starts[seen] - first
     chosen = np.full(len(data), -1, np.int32)
     while len(at):
-        arc = np.searchsorted(bound, at + (state >> np.uint64(12)) * 2.0**-52, side="right")
+        arc = np.searchsorted(bound, (at << 32) + (state >> np.uint64(32)).astype(np.int64), side="right")
         at = begins[arc]
         chosen[at + shift] = ids[arc]
         more = np.flatnonzero(at > first)
         at, shift, first = at[more], shift[more], first[more]
         state = state[more] * np.uint64(BASE)
         state ^= state >> np.uint64(32)
-    used = np.append(0, np.cumsum(chosen >= 0))
-    return chosen[chosen >= 0], np.diff(used[np.append(rows, len(data))])
+    return chosen
 
 
 def decode(ids: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> list[str]:
@@ -206,7 +223,7 @@ def decode(ids: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary) -> list[
 
 def _encode(vocabulary: Vocabulary, seed: int):
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PART_BYTES):
             texts = batch.column("text").to_pylist()
             spaced = [b" " + text.encode() if text else b"" for text in texts]
             rows = np.append(0, np.cumsum([len(x) for x in spaced]))[:-1]
