@@ -1,54 +1,34 @@
 """Per-key list and map state, in their batch form.
 
-* :func:`keyed_history` reads, at every reading, the list of the key's most
-  recent earlier values (a bounded row frame, so the list stays small).
+* :func:`keyed_history` keeps a list of all values of a key, one row per value, so
+  a busy key never becomes one large row.
 * :func:`keyed_latest_map` keeps, per key, a map from a sub-key to the value of
   its latest arrival.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators.count_windows import CHUNK_ROWS, number_per_key
+from keyflow.operators.count_windows import number_per_key
 from keyflow.operators.scan import Buckets
 
 
 def keyed_history(
     readings: DataFrame,
-    depth: int = 5,
     key: str = "sensor_id",
     value: str = "temperature",
     buckets: Buckets | None = None,
-    chunk_rows: int = CHUNK_ROWS,
     dedup: bool = False,
 ) -> DataFrame:
-    """At every reading, the key's previous ``depth`` values, oldest first.
+    """Each key's whole list of values, stored once: ``seq``, key, ``n`` and the value.
 
-    Returns ``seq, key, n, history`` where ``history`` holds the values as Java
-    double text joined by ``,`` (null values appear as ``null``). Readings are
-    numbered per key and grouped in chunks that also receive the last ``depth``
-    rows of the chunk before, so a busy key is not one task.
+    ``n`` is the value's place in the list, from 1 in order of ``seq``. What a reading
+    finds in the list on arrival are the key's rows with a lower ``n``. Null values keep
+    their place.
     """
-    numbered = number_per_key(readings, key, buckets, dedup)
-    chunk = F.floor((F.col("n") - 1) / chunk_rows).cast("long")
-    in_tail = ((F.col("n") - 1) % chunk_rows) >= (chunk_rows - depth)
-    copies = F.when(
-        in_tail,
-        F.array(F.struct(chunk.alias("c"), F.lit(False).alias("halo")),
-                F.struct((chunk + 1).alias("c"), F.lit(True).alias("halo"))),
-    ).otherwise(F.array(F.struct(chunk.alias("c"), F.lit(False).alias("halo"))))
-    spread = numbered.select("seq", key, "n", value, F.explode(copies).alias("_x")).select(
-        "seq", key, "n", value, F.col("_x.c").alias("_c"), F.col("_x.halo").alias("_halo")
-    )
-    w = Window.partitionBy(key, "_c").orderBy("n").rowsBetween(-depth, -1)
-    text = F.coalesce(F.col(value).cast("string"), F.lit("null"))
-    return (
-        spread.withColumn("_past", F.collect_list(text).over(w))
-        .filter(~F.col("_halo"))
-        .select("seq", key, "n", F.array_join("_past", ",").alias("history"))
-    )
+    return number_per_key(readings, key, buckets, dedup).select("seq", key, "n", value)
 
 
 def keyed_latest_map(

@@ -114,3 +114,36 @@ def sessions(
     if value:
         cols += ["min_temperature", "max_temperature", "avg_temperature"]
     return out.select(*cols)
+
+
+def session_parts(
+    readings: DataFrame, gap_s: int = 60, key: str = "sensor_id", ts: str = "ts_s"
+) -> DataFrame:
+    """The sessions among some of the readings: key, ``first_ts``, ``last_ts`` and ``count``."""
+    started = session_starts(readings, gap_s, key, ts)
+    return started.groupBy(key, F.col("session_start").alias("first_ts")).agg(
+        F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("count")
+    )
+
+
+def joined_parts(parts: DataFrame, gap_s: int = 60, key: str = "sensor_id") -> DataFrame:
+    """Whole sessions from the parts that :func:`session_parts` found in separate batches.
+
+    Parts at most ``gap_s`` apart belong together. The result equals :func:`sessions`
+    over all readings at once.
+    """
+    by_start = Window.partitionBy(key).orderBy("first_ts", "last_ts")
+    reached = F.max("last_ts").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.when(reached.isNull() | (F.col("first_ts") - reached > gap_s), F.col("first_ts"))
+    return (
+        parts.withColumn("_start", starts)
+        .withColumn("_start", F.max("_start").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(key, "_start")
+        .agg(F.max("last_ts").alias("_last"), F.sum("count").alias("count"))
+        .select(
+            key,
+            F.timestamp_seconds("_start").alias("session_start"),
+            F.timestamp_seconds(F.col("_last") + gap_s).alias("session_end"),
+            "count",
+        )
+    )

@@ -16,7 +16,7 @@ A row's class, with ``end`` the end of its tumbling window:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.rolling import usable
@@ -151,7 +151,6 @@ def allowed_lateness(
     key: str = "sensor_id",
     ts: str = "ts_s",
     value: str = "temperature",
-    buckets: Buckets | None = None,
 ) -> DataFrame:
     """Window minimum with allowed lateness, updates and a side output of expired rows.
 
@@ -163,7 +162,9 @@ def allowed_lateness(
       update rows up to it, even when unchanged;
     * ``late``: every expired row, unchanged, for the side output.
 
-    Rows without a usable value move the watermark but emit nothing.
+    Rows without a usable value move the watermark and join no window, so they emit
+    nothing unless they are late. A key's rows of one window are few, so a plain
+    window function holds them.
     """
     rows = classified.filter(usable(value))
     on_time = _window_result(
@@ -171,15 +172,13 @@ def allowed_lateness(
         key, ts, value, [F.lit(ON_TIME).alias("kind"), F.lit(None).cast("long").alias("trigger_seq")],
     )
     best = F.struct(F.col(value).alias("v"), F.col("seq").alias("s"), F.col(ts).alias("t"))
-    open_rows = rows.filter(F.col("kind").isin(ON_TIME, UPDATE)).withColumn("_cand", best)
-    scanned = running(
-        open_rows, [Agg("_best", "argmin", "_cand")], keys=[key, "window_start"], buckets=buckets
-    )
+    so_far = Window.partitionBy(key, "window_start").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    scanned = rows.filter(F.col("kind").isin(ON_TIME, UPDATE)).withColumn("_best", F.min(best).over(so_far))
     updates = _window_result(
         scanned.filter(F.col("kind") == UPDATE),
         key, ts, value, [F.lit(UPDATE).alias("kind"), F.col("seq").alias("trigger_seq")],
     )
-    late = rows.filter(F.col("kind") == LATE).select(
+    late = classified.filter(F.col("kind") == LATE).select(
         F.lit(LATE).alias("kind"),
         F.col("seq").alias("trigger_seq"),
         key,

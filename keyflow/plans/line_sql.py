@@ -224,7 +224,7 @@ SELECT 'update', seq, sensor_id, to_timestamp(window_start), to_timestamp(window
        b.s, b.t, b.v FROM r WHERE kind = 'update'
 UNION ALL
 SELECT 'late', seq, sensor_id, to_timestamp(window_start), to_timestamp(window_end),
-       seq, ts_s, temperature FROM u WHERE kind = 'late'"""
+       seq, ts_s, temperature FROM k WHERE kind = 'late'"""
 )
 
 KAFKA_PUBLISH_JOB_SQL = (

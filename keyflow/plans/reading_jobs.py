@@ -124,10 +124,10 @@ def tumbling_count_window_avg(spark: SparkSession, tables_dir: str, size: int =
     return count_windows.tumbling_count_average(r, size, dedup=True)
 
 
-def keyed_history(spark: SparkSession, tables_dir: str, depth: int = 5) -> DataFrame:
-    """At every reading, the sensor's previous ``depth`` temperatures."""
+def keyed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's list of temperatures, numbered so that every reading finds those before it."""
     r = _readings(spark, tables_dir).select("seq", "sensor_id", "temperature")
-    return keyed_state.keyed_history(r, depth, dedup=True)
+    return keyed_state.keyed_history(r, dedup=True)
 
 
 def keyed_latest_map(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.config import new_run_dir
+from keyflow.operators import sessions
 from keyflow.sinks import index as index_sink
 from keyflow.sinks import jdbc as jdbc_sink
 from keyflow.sinks import kv as kv_sink
@@ -102,39 +103,11 @@ def stream_processing_window_count(spark: SparkSession, tables_dir: str) -> Data
         jobs.flush_processing_window_count(job, spark, last))
 
 
-def stream_session_window_count(
-    spark: SparkSession, tables_dir: str, gap: str = "60 seconds", delay: str = "2 seconds"
-) -> DataFrame:
-    """Readings per sensor and event-time session, emitted when the watermark closes the session.
-
-    Spark's own session windows in append mode: a session is emitted once the
-    watermark (largest event time of earlier batches minus ``delay``) passes
-    its end, and rows behind the watermark are dropped. Copies of a reading
-    share its event time, so the same watermark bounds the de-duplication
-    state. Sessions still open when the stream stops are not emitted.
-    """
-    events = (
-        stream_table(spark, tables_dir, "readings")
-        .withColumn("event_time", F.timestamp_seconds("ts_s"))
-        .withWatermark("event_time", delay)
-        .dropDuplicates(["seq", "event_time"])
-    )
-    counted = (
-        events.groupBy("sensor_id", F.session_window("event_time", gap).alias("s"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select("sensor_id", F.col("s.start").alias("session_start"),
-                F.col("s.end").alias("session_end"), "count")
-    )
-    run_dir = new_run_dir(spark, "stream_session_window_count")
-    query = (
-        counted.writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .trigger(availableNow=True).start(f"{run_dir}/sessions")
-    )
-    query.awaitTermination()
-    return spark.read.schema(
-        "sensor_id string, session_start timestamp, session_end timestamp, count bigint"
-    ).parquet(f"{run_dir}/sessions")
+def stream_session_window_count(spark: SparkSession, tables_dir: str, gap_s: int = 60) -> DataFrame:
+    """Readings per sensor and event-time session; every reading counts, however late it lands."""
+    job, _ = _run(spark, "stream_session_window_count", lambda d: jobs.session_count_job(d, gap_s),
+                  _readings(spark, tables_dir))
+    return sessions.joined_parts(job.output(spark, "parts"), gap_s)
 
 
 def stream_route_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:

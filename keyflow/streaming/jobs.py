@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflow.operators import count_windows
+from keyflow.operators import count_windows, sessions
 from keyflow.operators import transforms
 from keyflow.operators import watermarks as wm
 from keyflow.operators.rolling import usable
@@ -365,7 +365,7 @@ def allowed_lateness_job(
             F.lit(wm.UPDATE).alias("kind"), F.col("seq").alias("trigger_seq"), "sensor_id",
             "window_start", "window_end", "_best",
         )
-        late = rows.filter(F.col("kind") == wm.LATE).select(
+        late = classified.filter(F.col("kind") == wm.LATE).select(
             F.lit(wm.LATE).alias("kind"), F.col("seq").alias("trigger_seq"), "sensor_id",
             "window_start", "window_end", best.alias("_best"),
         )
@@ -418,6 +418,21 @@ def flush_allowed_lateness(job: MicroBatchJob, spark, last_batch: int) -> DataFr
     ))
 
 
+def session_count_job(run_dir: str, gap_s: int = 60) -> MicroBatchJob:
+    """Readings per sensor and session, as the part of each session that a batch holds.
+
+    A late reading can lengthen a session or join two, so parts are only ever added;
+    :func:`keyflow.operators.sessions.joined_parts` turns them into sessions. No state is
+    carried and no reading is dropped for being late.
+    """
+
+    def step(batch: DataFrame, ctx: BatchContext) -> None:
+        ctx.emit("parts", sessions.session_parts(batch, gap_s))
+
+    parts = _schema("sensor_id string, first_ts bigint, last_ts bigint, count bigint")
+    return MicroBatchJob(run_dir, step, {"parts": parts})
+
+
 def processing_window_count_job(run_dir: str, size_s: int = 5) -> MicroBatchJob:
     """Readings per sensor in tumbling arrival-time windows, each emitted once after it ends.
 

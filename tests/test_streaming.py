@@ -8,7 +8,6 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from keyflow.config import new_run_dir
 from keyflow.operators import alerts, rolling
@@ -45,9 +44,7 @@ def landed(spark, sf_small):
     extra = os.path.join(folder, "readings.parquet", "part-999.parquet")
     pq.write_table(pa.Table.from_pandas(table.iloc[[5]], schema=SCHEMA, preserve_index=False), extra)
     os.utime(extra, (time.time(), time.time()))
-    batch = spark.createDataFrame(table).select(
-        "seq", "sensor_id", "ts_s", "temperature", F.col("arrival_ts").cast("timestamp")
-    ).dropDuplicates(["seq"])
+    batch = spark.read.parquet(os.path.join(folder, "readings.parquet")).dropDuplicates(["seq"])
     return folder, batch
 
 
