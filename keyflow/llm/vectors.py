@@ -1,10 +1,11 @@
-"""Near-duplicate vectors by sorted passes over random projections.
+"""Near-duplicate vectors by passes over random projections.
 
-Each pass gives every vector a string of sign bits of random projections and sorts by
-it. Similar vectors agree on most bits, so they often lie close together, and each is
-compared with those in a window of fixed size. A pair that one pass separates meets in
-another; the number of passes follows from the recall that is asked for. Pairs that
-hold up exactly are united.
+Each pass gives every vector a string of sign bits of random projections, and vectors
+with equal strings are all compared. Similar vectors agree on most bits; a pair that one
+pass separates meets in another. How often a pair agrees depends on its angle alone, so
+the length of the strings gives the number of passes for the recall that is asked for,
+however closely the vectors lie. The length is that with the least work, by how many
+vectors of the table share such strings. Pairs that hold up exactly are united.
 
 All links lie inside the groups that result, so they are counted there, tile by tile,
 and never listed.
@@ -17,19 +18,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keyflow.config import ship_to_workers
 from keyflow.llm.tables import components, joined_groups, keep, map_batches
 
-BITS = 62
-WINDOW = 512
+#: The longest string of sign bits, and the passes by which crowding is measured.
+MOST_BITS, TRIALS = 30, 3
+#: Vectors of a crowded string that are compared in one go with those of another tile, and rows of them at a time.
+TILE, BLOCK = 4096, 256
+#: Sending a vector to its place costs as much as so many comparisons.
+SENDING = 1024
+SIGNED = "node long, size int, signs array<long>, vector array<double>"
 
 
-def passes_needed(count: int, threshold: float, recall: float) -> int:
-    """Passes after which a pair at the threshold has met with probability ``recall``."""
-    bits = max(0.0, math.log2(max(count, 1) / WINDOW) + 1)
+def passes_needed(bits: int, threshold: float, recall: float) -> int:
+    """Passes after which a pair at the threshold has agreed on all ``bits`` once, with probability ``recall``."""
     meet = (1 - math.acos(threshold) / math.pi) ** bits
     return 1 if meet >= recall else math.ceil(math.log(1 - recall) / math.log(1 - meet))
 
@@ -38,20 +43,24 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _sign_bits(passes: int, seed: int):
+def _sign_bits(passes: int, bits: int, seed: int):
+    """Adds each vector's ``size`` and its sign bits in every pass."""
+
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.diff(batch.column("vector").offsets.to_numpy())
             for size in np.unique(sizes):
                 own = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 vectors = _matrix(own.column("vector"))
+                signs = np.empty((len(own), passes), np.int64)
                 for number in range(passes):
-                    planes = np.random.default_rng([seed, number, int(size)]).standard_normal((size, BITS))
-                    bits = (vectors @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])
-                    yield pa.record_batch({
-                        "pass": pa.array(np.full(len(own), number), pa.int32()), "size": pa.array(np.full(len(own), size), pa.int32()),
-                        "bits": pa.array(bits), "node": own.column("node"),
-                    })
+                    planes = np.random.default_rng([seed, number, int(size)]).standard_normal((size, bits))
+                    signs[:, number] = (vectors @ planes > 0) @ (1 << np.arange(bits, dtype=np.int64)[::-1])
+                yield pa.record_batch({
+                    "node": own.column("node"), "size": pa.array(np.full(len(own), size), pa.int32()),
+                    "signs": pa.ListArray.from_arrays(pa.array(np.arange(len(own) + 1) * passes, pa.int32()), pa.array(signs.ravel())),
+                    "vector": own.column("vector"),
+                })
 
     return work
 
@@ -62,20 +71,37 @@ def near(left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
     return left @ right.T >= threshold * lengths
 
 
-def _windows(threshold: float):
+def _linked(table: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, other rows, and which of them link. Every pair of rows of one bucket is compared once."""
+    vectors, tile = _matrix(table["vector"].chunk(0)), table["tile"].to_numpy()
+    i, j = table["i"][0].as_py(), table["j"][0].as_py()
+    if i != j:
+        left, right = np.flatnonzero(tile == i), np.flatnonzero(tile == j)
+        for start in range(0, len(left), BLOCK):
+            rows = left[start : start + BLOCK]
+            yield rows, right, near(vectors[rows], vectors[right], threshold)
+        return
+    bucket = table["bucket"].to_numpy()
+    order = np.argsort(bucket, kind="stable")
+    ends = np.searchsorted(bucket[order], bucket[order], "right")
+    for start in range(0, len(order), BLOCK):
+        rows = order[start : start + BLOCK]
+        others = order[start : ends[start + len(rows) - 1]]
+        yield rows, others, np.triu(near(vectors[rows], vectors[others], threshold), 1)
+
+
+def _join_links(threshold: float):
+    """Links that connect the same rows as all links do, at most one per row and block."""
+
     def work(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        nodes, own = table["node"].to_numpy(), table["own"].to_numpy()
-        column = table["vector"].chunk(0)
-        sizes = np.diff(column.offsets.to_numpy())
-        left, right = [np.empty(0, int)], [np.empty(0, int)]
-        for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            vectors = _matrix(column.take(pa.array(rows)))
-            mine = np.flatnonzero(own[rows])
-            i, j = np.nonzero(near(vectors[mine], vectors, threshold))
-            left.append(rows[mine[i]])
-            right.append(rows[j])
+        nodes, left, right = table["node"].to_numpy(), [np.empty(0, int)], [np.empty(0, int)]
+        for rows, others, linked in _linked(table, threshold):
+            i, j = np.nonzero(linked)
+            if len(i):
+                group = joined_groups(len(nodes), rows[i], others[j])
+                left.append(np.flatnonzero(group != np.arange(len(nodes))))
+                right.append(group[left[-1]])
         group = joined_groups(len(nodes), np.concatenate(left), np.concatenate(right))
         moved = np.flatnonzero(group != np.arange(len(nodes)))
         return pa.table({"a": pa.array(nodes[moved]), "b": pa.array(nodes[group[moved]])})
@@ -86,17 +112,47 @@ def _windows(threshold: float):
 def _count_links(threshold: float):
     def work(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        side, root, copies = table["side"].to_numpy(), table["root"].to_numpy(), table["copies"].to_numpy()
-        vectors = _matrix(table["vector"].chunk(0))
-        a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        linked = near(vectors[a], vectors[b], threshold) & (root[a][:, None] == root[b][None, :])
-        nodes = table["node"].to_numpy()
-        linked &= nodes[a][:, None] != nodes[b][None, :]
-        return pa.table({"node": pa.array(nodes[a]), "links": pa.array(linked @ copies[b])})
+        root, copies = table["bucket"].to_numpy(), table["copies"].to_numpy()
+        links = np.zeros(len(root), np.int64)
+        for rows, others, linked in _linked(table, threshold):
+            linked &= root[rows][:, None] == root[others][None, :]
+            links[rows] += linked @ copies[others]
+            links[others] += copies[rows] @ linked
+        return pa.table({"node": table["node"], "links": pa.array(links)})
 
     return work
 
 
+def _least_work(classes: DataFrame, threshold: float, recall: float, seed: int) -> tuple[int, int]:
+    """The length of the strings, and the passes, with which the fewest vectors are sent and compared."""
+    trials = map_batches(classes.select("node", "vector"), _sign_bits(TRIALS, MOST_BITS, seed), SIGNED)
+    lengths = F.explode(F.sequence(F.lit(0), F.lit(MOST_BITS), F.lit(2))).alias("bits")
+    trials = trials.select("size", F.posexplode("signs").alias("pass", "signs")).select("*", lengths)
+    crowds = trials.groupBy("bits", "pass", "size", F.expr(f"shiftright(signs, {MOST_BITS} - bits)")).agg(F.count("*").cast("double").alias("n"))
+    work = {
+        r["bits"]: (SENDING * r["rows"] + r["pairs"]) * passes_needed(r["bits"], threshold, recall)
+        for r in crowds.groupBy("bits").agg(F.sum("n").alias("rows"), F.sum(F.col("n") * F.col("n")).alias("pairs")).collect()
+    }
+    bits = min(work, key=work.get, default=0)
+    return bits, passes_needed(bits, threshold, recall)
+
+
+def _meetings(rows: DataFrame) -> GroupedData:
+    """Deal out ``rows`` so that any two of the same ``size`` and ``bucket`` meet in one group.
+
+    Small buckets share a group. Crowded ones are cut into tiles, and each two tiles have a group.
+    """
+    counts = rows.groupBy("size", "bucket").agg(F.count("*").alias("n"))
+    crowded = keep(counts.where(F.col("n") > TILE).select("size", "bucket", F.ceil(F.col("n") / TILE).cast("int").alias("tiles")))
+    shared = F.lit(rows.count() // TILE + 1)
+    rows = rows.join(crowded, ["size", "bucket"], "left").withColumn("tiles", F.coalesce("tiles", F.lit(1)))
+    rows = rows.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+    place = F.xxhash64("bucket")
+    home = F.when(F.col("tiles") > 1, place.bitwiseAND((1 << 63) - 1)).otherwise(-1 - F.pmod(place, shared))
+    rows = rows.select("*", home.alias("home"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+    return rows.select("*", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j")).drop("tiles", "other").groupBy("size", "home", "i", "j")
+
+
 def similar_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float = 0.995, seed: int = 0) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold``.
 
@@ -114,32 +170,14 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, recall: float =
     classes = keep(
         rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
     )
-    passes = passes_needed(classes.count(), threshold, recall)
-    bits = map_batches(classes, _sign_bits(passes, seed), "pass int, size int, bits long, node long")
-    placed = keep(bits.orderBy("pass", "size", "bits", "node"))
-
-    # The place of each row in the whole order: that in its partition, after all earlier partitions.
-    placed = placed.select("node", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1).alias("at"))
-    parts = placed.groupBy("part").count()
-    ahead = F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
-    placed = placed.join(F.broadcast(parts.select("part", ahead.alias("ahead"))), "part")
-    block = F.floor((F.col("ahead") + F.col("at")) / WINDOW)
-    windows = placed.select("node", F.explode(F.array(F.struct(block.alias("block"), F.lit(True).alias("own")), F.struct((block - 1).alias("block"), F.lit(False).alias("own")))).alias("x"))
-    windows = windows.select("node", "x.*").join(classes.select("node", "vector"), "node")
-    found = components(windows.groupBy("block").applyInArrow(_windows(threshold), "a long, b long"))
-
-    # Links inside each group: small groups share a tile, and large ones take several.
-    groups = keep(classes.join(found, "node"))
-    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / WINDOW).cast("int").alias("tiles"))
-    members = groups.join(sizes, "root").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
-    shared = max(1, groups.count() // WINDOW)
-    home = F.when(F.col("tiles") > 1, F.col("root")).otherwise(-1 - F.pmod(F.xxhash64("root"), F.lit(shared)))
-    each = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    columns = ["root", "node", "copies", "vector"]
-    tiles = members.select(home.alias("home"), F.size("vector").alias("size"), F.col("tile").alias("i"), each.alias("j"), F.lit(0).alias("side"), *columns).union(
-        members.select(home, F.size("vector"), each.alias("i"), F.col("tile").alias("j"), F.lit(1), *columns)
-    )
-    links = tiles.groupBy("home", "size", "i", "j").applyInArrow(_count_links(threshold), "node long, links long")
+    bits, passes = _least_work(classes, threshold, recall, seed)
+    signed = keep(map_batches(classes.select("node", "vector"), _sign_bits(passes, bits, seed), SIGNED))
+    signed = signed.select("node", "size", "vector", F.posexplode("signs").alias("pass", "signs"))
+    signed = signed.withColumn("bucket", F.xxhash64("pass", "signs")).drop("pass", "signs")
+    found = components(_meetings(signed).applyInArrow(_join_links(threshold), "a long, b long"))
+
+    groups = keep(classes.join(found, "node").select("node", "copies", "vector", F.size("vector").alias("size"), F.col("root").alias("bucket")))
+    links = _meetings(groups).applyInArrow(_count_links(threshold), "node long, links long")
     links = links.groupBy("node").agg(F.sum("links").alias("links"))
 
     known = classes.join(found, "node", "left").join(links, "node", "left").withColumnRenamed("vector", "_vector")

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keyflow.llm import chat, classifier, jaccard, mixing, pieces, rules, suffix_tree, suffixes, vectors, warc
@@ -199,6 +200,20 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(len(rows), len(found)))
 
 
+def test_vector_links_are_found_inside_a_dense_topic(spark):
+    rng = np.random.default_rng(0)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    spread, pairs = unit(rng.standard_normal((30_000, 64))), 1000
+    topic = unit(math.sqrt(0.9) * unit(rng.standard_normal(64)) + math.sqrt(0.1) * spread[:10_000])
+    aside = rng.standard_normal((pairs, 64))
+    aside = unit(aside - (aside * topic[:pairs]).sum(axis=1, keepdims=True) * topic[:pairs])
+    rows = np.concatenate([topic, spread[10_000:], 0.955 * topic[:pairs] + math.sqrt(1 - 0.955**2) * aside])
+    vector = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), 64).cast(pa.list_(pa.float64()))
+    table = spark.createDataFrame(pa.table({"vec_id": pa.array(np.arange(len(rows))), "embedding": vector})).repartition(8)
+    root = {r["vec_id"]: r["component_id"] for r in vectors.similar_vectors(table).collect()}
+    assert sum(root[k] == root[len(rows) - pairs + k] for k in range(pairs)) >= 0.99 * pairs
+
+
 def test_an_archive_gives_back_every_payload(spark, tmp_path):
     pages = [(1, "u", "same"), (2, None, "same"), (3, "u\r\nX: y", "other é"), (4, "u", None), (5, "u", "")]
     warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archive"))
