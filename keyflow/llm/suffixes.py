@@ -1,12 +1,11 @@
-"""Passages that repeat across documents, by a sparse array of suffixes.
-
-A full suffix array has an entry for every word. This one first keeps a suffix
-only where its opening words hash lowest within reach: equal passages choose
-equal places, whatever surrounds them. The kept suffixes are sorted, and those
-that no other document has are dropped, which leaves a small part of the corpus.
-There, every match is extended to the left and to the right: all starts within
-reach of a matched suffix are sorted again, now on the whole length that counts
-as a repeat, and neighbours that agree join into the longest repeated spans.
+"""Passages that repeat across documents, by hashes of chosen places.
+
+Of each stretch of words that is long enough to count as a repeat, the hash of a few
+words is kept: the lowest one inside it. Equal passages choose equal hashes, whatever
+surrounds them. Hashes that no other document has are dropped, which leaves a small part
+of the corpus. There, every stretch whose lowest hash is shared is hashed as a whole and
+grouped with its equals, and shared stretches that overlap or touch join into the longest
+repeated spans.
 """
 
 from __future__ import annotations
@@ -99,7 +98,7 @@ def repeated_passages(
     ``is_first``, true where that is this document. Spans of one document with equal
     ``is_first`` never touch. Repeats within one document alone don't count, and rows
     that share a ``doc_id`` are one document. Null and short texts, and null ids, have
-    no rows. ``opening`` is the length by which suffixes are chosen. Passages in over
+    no rows. ``opening`` is the number of words in a chosen place's hash. Passages in over
     ``group_rows`` documents are sorted in parts.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
