@@ -65,7 +65,8 @@ def classified_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document under a language model that has learnt from six sevenths of them."""
     docs = read(spark, tables_dir, "documents")
-    scores = suffix_tree.score_texts(docs, docs.where(id_remainder(7) != 2))
+    learnt = F.coalesce(id_remainder(7) != 2, F.lit(False))
+    scores = suffix_tree.score_texts(docs, docs.where(learnt), docs.where(~learnt))
     return scores.withColumn("held_out", F.coalesce(id_remainder(7) == 2, F.lit(False)))
 
 

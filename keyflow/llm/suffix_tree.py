@@ -1,12 +1,13 @@
 """Language model on a probabilistic suffix tree.
 
 The tree predicts the next byte of a text from the longest context that it holds.
-A context enters the tree if it is frequent enough and if its next bytes differ from
-those of the context one byte shorter by more than chance. Each context's
-distribution is smoothed with that of the shorter one.
+A context enters the tree if it is frequent enough and if its next bytes differ by more
+than chance from what the tree predicts from shorter contexts. Its distribution is
+smoothed with that prediction.
 
-The tree becomes an automaton with one step per byte, and many stretches of text
-walk through it side by side. Texts are read as lower-case words with one space
+The tree grows with the corpus and stays a Spark table: a chance for every run of a
+context and its next byte. The most frequent runs are sent to every task, and texts
+reach all others by a join. Texts are read as lower-case words with one space
 between them and a final end mark, so a text's probability doesn't depend on its
 white space. Word counts give a plain unigram model to compare with.
 """
@@ -18,19 +19,20 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.llm.tables import keep, map_batches
 from keyflow.llm.words import hash_words, row_of, slices, split_words
 
 DEPTH = 6
-STRETCH = 512
 #: A context needs so many occurrences for a test of its next bytes.
 LEAST = 20
 END = "\n"
 #: The share of all tokens from which on a word's count is sent to every task: at most 4 million words.
 FREQUENT = 2.5e-7
+#: The same for runs of bytes: at most 10 million.
+FREQUENT_RUN = 1e-7
 
 
 def byte_stream(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +43,17 @@ def byte_stream(words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.frombuffer(whole.buffers()[2], np.uint8), np.frombuffer(whole.buffers()[1], np.int64)[: len(whole) + 1]
 
 
+def byte_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts with the ``DEPTH`` bytes before it, as a number, and the row of its text."""
+    run = np.zeros(max(0, len(data) - DEPTH), np.uint64)
+    for k in range(DEPTH + 1):
+        run = (run << np.uint64(8)) | data[k : k + len(run)]
+    inside = np.ones(len(run), bool)
+    for k in range(DEPTH):  # runs that end inside the next text's gap
+        inside[(starts[1:-1] + k - DEPTH)] = False
+    return run[inside], np.repeat(np.arange(len(starts) - 1), np.diff(starts) - DEPTH)
+
+
 def _merged(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(values)
     values, counts = values[order], counts[order]
@@ -54,14 +67,9 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         words, offsets = split_words(batch.column("text"))
         data, starts = byte_stream(words, offsets)
-        run = np.zeros(max(0, len(data) - DEPTH), np.uint64)
-        for k in range(DEPTH + 1):
-            run = (run << np.uint64(8)) | data[k : k + len(run)]
-        inside = np.ones(len(run), bool)
-        for k in range(DEPTH):  # runs that end inside the next text's gap
-            inside[(starts[1:-1] + k - DEPTH)] = False
+        run, _ = byte_runs(data, starts)
         ended = np.append(hash_words(words), np.repeat(end_word(), len(batch)))
-        for kind, values in enumerate((ended, run[inside])):
+        for kind, values in enumerate((ended, run)):
             own, counts = np.unique(values, return_counts=True)
             sums[kind] = _merged(np.append(sums[kind][0], own), np.append(sums[kind][1], counts))
     for kind, (values, counts) in enumerate(sums):
@@ -75,147 +83,113 @@ def end_word() -> np.uint64:
     return hash_words(pa.array([END]))[0]
 
 
-def _divergent(counts: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    """Whether a context's next bytes gain more over the shorter context than their number would by chance."""
-    sizes = counts.sum(axis=1, keepdims=True)
-    gain = (counts * np.log(np.where(counts > 0, counts / sizes / parents, 1))).sum(axis=1)
-    return gain > 0.5 * (counts > 0).sum(axis=1) * np.log(np.maximum(sizes[:, 0], 2))
-
-
-def build_automaton(
-    length: np.ndarray, context: np.ndarray, following: np.ndarray, n: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The column of each byte; for each state and column, the next state and the log10 probability.
+def next_byte_chances(runs: DataFrame) -> DataFrame:
+    """The ``chance`` of each run's last byte after the bytes before it.
 
-    The arguments list how often each byte follows each frequent context. A context is a
-    number whose last byte is the latest. State 0 has no context. Bytes that never
-    occurred are alike in every state, so they share the last column.
+    ``runs`` has each ``value``, a number whose last byte is the latest, and how often it
+    occurs in training as ``n``, which may be 0.
     """
-    seen = np.unique(following[length == 0])
-    column = np.full(256, len(seen), np.uint8)
-    column[seen] = np.arange(len(seen))
-    counts = np.zeros((1, len(seen) + 1), np.float32)
-    counts[0, column[following[length == 0]]] = n[length == 0]
-    keys, chances = [np.zeros(1, np.int64)], [(counts + 1) / (counts.sum() + 256)]
-    chosen, shorter, earlier = [np.ones(1, bool)], [np.zeros(1, int)], [np.zeros(1, int)]
-    for size in range(1, DEPTH + 1):
-        own = np.flatnonzero(length == size)
-        for k in range(size):  # contexts don't reach into the gap before a text
-            own = own[(context[own] >> (8 * k)) & 255 > 0]
-        known, row = np.unique(context[own], return_inverse=True)
-        counts = np.zeros((len(known), len(seen) + 1), np.float32)
-        counts[row, column[following[own]]] = n[own]
-        parent = np.searchsorted(keys[-1], known & ((1 << (8 * (size - 1))) - 1))
-        parents, kinds = chances[-1][parent], (counts > 0).sum(axis=1, keepdims=True)
-        earlier.append(np.searchsorted(keys[-1], known >> 8))
-        shorter.append(parent)
-        keys.append(known)
-        chances.append((counts + kinds * parents) / (counts.sum(axis=1, keepdims=True) + kinds))
-        chosen.append(_divergent(counts, parents))
-    for size in range(DEPTH, 0, -1):  # every beginning and ending of a context is a state too
-        chosen[size - 1][shorter[size][chosen[size]]] = True
-        chosen[size - 1][earlier[size][chosen[size]]] = True
-    first = np.append(0, np.cumsum([x.sum() for x in chosen]))
-    states = [start + np.cumsum(x) - 1 for start, x in zip(first, chosen, strict=False)]
-    follow = np.zeros((first[-1], len(seen) + 1), np.int32)
-    for size in range(DEPTH + 1):
-        if size:
-            follow[first[size] : first[size + 1]] = follow[states[size - 1][shorter[size][chosen[size]]]]
-        if size < DEPTH:
-            longer = chosen[size + 1]
-            follow[states[size][earlier[size + 1][longer]], column[keys[size + 1][longer] & 255]] = states[size + 1][longer]
-    return column, follow, np.log10(np.concatenate([x[y] for x, y in zip(chances, chosen, strict=True)]))
-
-
-def walk(data: np.ndarray, column: np.ndarray, follow: np.ndarray, logs: np.ndarray) -> np.ndarray:
-    """The log10 probability of each byte after those before it. Each stretch starts ``DEPTH`` bytes early to find its state."""
-    stretches = -(-len(data) // STRETCH)
-    padded = np.zeros(DEPTH + stretches * STRETCH, np.uint8)
-    padded[DEPTH : DEPTH + len(data)] = column[data]
-    view = np.lib.stride_tricks.as_strided(padded, (stretches, STRETCH + DEPTH), (STRETCH, 1))
-    steps = np.ascontiguousarray(view.T)
-    out = np.empty((STRETCH, stretches), np.float32)
-    width, follow, logs = follow.shape[1], follow.ravel(), logs.ravel()
-    state = np.zeros(stretches, np.int64)
-    for step, byte in enumerate(steps):
-        at = state * width + byte
-        if step >= DEPTH:
-            out[step - DEPTH] = logs[at]
-        state = follow[at].astype(np.int64)
-    return out.T.ravel()[: len(data)]
-
-
-def _score(automaton: tuple[np.ndarray, np.ndarray, np.ndarray], known: np.ndarray, known_counts: np.ndarray):
-    """For each text one row with its own sums, and a row for each further word that may be rare."""
+    total = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    context, last = Window.partitionBy("context"), None
+    for length in range(DEPTH + 1):
+        ending = lambda size: F.col("value").bitwiseAND((1 << 8 * size) - 1)
+        part = runs.select("value", "n")
+        if length < DEPTH:
+            part = part.groupBy(ending(length + 1).alias("value")).agg(F.sum("n").alias("n"))
+        if last is None:
+            last = part.withColumn("chance", ((F.col("n") + 1) / F.lit(total + 256.0)).cast("float"))
+            continue
+        part = part.join(last.select(F.col("value").alias("shorter"), "chance"), ending(length) == F.col("shorter")).drop("shorter")
+        part = part.repartition(F.shiftright("value", 8)).withColumn("context", F.shiftright("value", 8))
+        gain = F.when(F.col("n") > 0, F.col("n") * F.log(F.col("n") / F.col("chance")))
+        part = part.withColumns({"size": F.sum("n").over(context), "kinds": F.count_if(F.col("n") > 0).over(context), "gain": F.sum(gain).over(context)})
+        # The context's next bytes gain more over the shorter contexts than their number would by chance.
+        chosen = (F.col("size") >= LEAST) & (F.col("gain") - F.col("size") * F.log("size") > 0.5 * F.col("kinds") * F.log("size"))
+        for k in range(length):  # contexts don't reach into the gap before a text
+            chosen &= F.shiftright("context", 8 * k).bitwiseAND(255) > 0
+        smoothed = (F.col("n") + F.col("kinds") * F.col("chance")) / (F.col("size") + F.col("kinds"))
+        last = part.select("value", "n", F.when(chosen, smoothed).otherwise(F.col("chance")).cast("float").alias("chance"))
+    return last
+
+
+def _times(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct values: the row, the value and how often it occurs there."""
+    order = np.lexsort((values, row))
+    values, row = values[order], row[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (values[1:] != values[:-1]) | (row[1:] != row[:-1])
+    first = np.flatnonzero(fresh)
+    return row[first], values[first], np.diff(np.append(first, len(order)))
+
+
+def _found(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value in the sorted ``known``, and whether it is there."""
+    place = np.searchsorted(known, values).clip(max=max(len(known) - 1, 0))
+    return place, known[place] == values if len(known) else np.zeros(len(values), bool)
+
+
+def _score(known: np.ndarray, known_counts: np.ndarray, runs: np.ndarray, chances: np.ndarray):
+    """For each text one row with its own sums (kind 2), and one for each further word (kind 0) and run of bytes (kind 1)."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
+            n = len(batch)
             words, offsets = split_words(batch.column("text"))
-            data, starts = byte_stream(words, offsets)
-            chance = walk(data, *automaton).astype(np.float64)
-            total = np.append(0.0, np.cumsum(chance))
-            scores = total[starts[1:]] - total[starts[:-1] + DEPTH]
+            run, run_row = byte_runs(*byte_stream(words, offsets))
+            place, often = _found(run, runs)
+            scores = np.bincount(run_row[often], chances[place[often]], n)
+            rare_runs = _times(run[~often], run_row[~often])
             hashes, row = hash_words(words), row_of(offsets)
-            place = np.searchsorted(known, hashes).clip(max=max(len(known) - 1, 0))
-            frequent = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-            n = len(batch)
-            sums = np.bincount(row[frequent], np.log10(known_counts[place[frequent]] + 1.0), n)
-            rare = np.flatnonzero(~frequent)
-            order = rare[np.lexsort((hashes[rare], row[rare]))]
-            fresh = np.ones(len(order), bool)
-            fresh[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (row[order[1:]] != row[order[:-1]])
-            first = np.flatnonzero(fresh)
-            times = np.diff(np.append(first, len(order)))
-            own = order[first]
-            rows = np.append(np.arange(n), row[own])
-            pad = lambda values, kind: pa.array(np.append(values, np.zeros(len(own))).astype(kind))
+            place, often = _found(hashes, known)
+            sums = np.bincount(row[often], np.log10(known_counts[place[often]] + 1.0), n)
+            rare_words = _times(hashes[~often], row[~often])
+            whole = np.arange(n), batch.column("row").to_numpy().view(np.uint64), np.zeros(n, np.int64)
+            rows, values, times = (np.concatenate(x) for x in zip(whole, rare_words, rare_runs, strict=True))
+            pad = lambda own, kind: pa.array(np.append(own, np.zeros(len(rows) - n)).astype(kind))
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id").take(pa.array(rows)), "row": batch.column("row").take(pa.array(rows)),
-                "word": pa.array(np.append(batch.column("row").to_numpy().view(np.uint64), hashes[own]).view(np.int64)),
-                "times": pa.array(np.append(np.zeros(n, np.int64), times)),
-                "n_tokens": pad(np.diff(offsets) + 1, np.int64), "n_known": pad(np.bincount(row[frequent], minlength=n), np.int64),
+                "kind": pa.array(np.repeat([2, 0, 1], [n, len(rare_words[0]), len(rare_runs[0])]), pa.int32()),
+                "value": pa.array(values.view(np.int64)), "times": pa.array(times),
+                "n_tokens": pad(np.diff(offsets) + 1, np.int64), "n_known": pad(np.bincount(row[often], minlength=n), np.int64),
                 "base": pad(sums, np.float64), "score": pad(scores, np.float64),
             })
 
     return work
 
 
-def score_texts(docs: DataFrame, training: DataFrame, min_share: float = 5e-6) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, others: DataFrame | None = None) -> DataFrame:
     """Learn from the texts of ``training`` and score those of ``docs``.
 
     Both have ``doc_id`` and ``text``; other columns are ignored. One row per row of
     ``docs``: ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (of these, seen in
     training), ``train_tokens``, ``base_score`` (log10 probability under word counts plus
     one) and ``score`` (log10 probability under the suffix tree). Null texts are empty.
-    All counts cover all training texts. A context of the tree makes up at least
-    ``min_share`` of them, so there are at most ``1 / min_share`` of each length.
+    All counts cover all training texts, and the tree has every context that they bear out.
+    ``others`` may name the rows of ``docs`` that aren't in ``training``, so that only they are read for new runs.
     """
     text = F.col("text").cast("string").alias("text")
     counts = map_batches(training.select(text), _count, "kind int, value long, n long")
     counts = keep(counts.groupBy("kind", "value").agg(F.sum("n").alias("n")))
-    words, runs = counts.where("kind = 0").select("value", "n"), counts.where("kind = 1")
+    words, runs = counts.where("kind = 0").select("value", "n"), counts.where("kind = 1").select("value", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = runs.agg(F.sum("n")).first()[0] or 0
-
-    sizes = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("length")
-    parts = runs.select("value", "n", sizes).withColumn("value", F.expr("value & (shiftleft(1L, 8 * (length + 1)) - 1)"))
-    parts = parts.groupBy("length", "value").agg(F.sum("n").alias("n"))
-    parts = parts.withColumn("context", F.shiftright("value", 8))
-    often = parts.groupBy("length", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= max(LEAST, min_share * least))
-    found = parts.join(often, ["length", "context"]).select("length", "context", (F.col("value") % 256).alias("next"), "n").toArrow()
-    automaton = build_automaton(*(column.to_numpy() for column in found.columns))
+    seen = map_batches((docs if others is None else others).select(text), _count, "kind int, value long, n long").where("kind = 1")
+    runs = keep(next_byte_chances(keep(runs.union(seen.select("value", F.lit(0))).groupBy("value").agg(F.sum("n").alias("n")))))
+    total = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    frequent = runs.where(F.col("n") >= max(1, FREQUENT_RUN * total)).select("value", F.log10("chance").cast("float").alias("log")).toArrow().sort_by("value")
 
     known = words.where(F.col("n") >= FREQUENT * tokens).toArrow()
     hashes = known["value"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    work = _score(automaton, hashes[order], known["n"].to_numpy()[order])
+    work = _score(hashes[order], known["n"].to_numpy()[order], frequent["value"].to_numpy().view(np.uint64), frequent["log"].to_numpy())
     numbered = docs.select("doc_id", text, F.monotonically_increasing_id().alias("row"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = map_batches(
         numbered, work,
-        f"doc_id {kind}, row long, word long, times long, n_tokens long, n_known long, base double, score double",
+        f"doc_id {kind}, row long, kind int, value long, times long, n_tokens long, n_known long, base double, score double",
     )
-    rows = rows.join(words.withColumnRenamed("value", "word"), "word", "left")
+    known = words.select(F.lit(0).alias("kind"), "value", "n", F.lit(None).cast("float").alias("chance"))
+    known = known.union(runs.select(F.lit(1), "value", F.lit(None).cast("long"), "chance"))
+    rows = rows.join(known, ["kind", "value"], "left")
     seen = F.coalesce("n", F.lit(0))
     ended = words.where(F.col("value") == int(end_word().view(np.int64))).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     return rows.groupBy("row").agg(
@@ -227,5 +201,5 @@ def score_texts(docs: DataFrame, training: DataFrame, min_share: float = 5e-6) -
             F.sum(F.col("base") + F.col("times") * F.log10(seen + 1)) + float(np.log10(ended + 1))
             - F.sum("n_tokens") * float(np.log10(tokens + distinct + 1))
         ).alias("base_score"),
-        F.sum("score").alias("score"),
+        F.sum(F.col("score") + F.coalesce(F.col("times") * F.log10("chance"), F.lit(0.0))).alias("score"),
     ).drop("row")

@@ -170,10 +170,21 @@ def test_word_counts_and_the_suffix_tree_score_texts(docs, texts):
         assert r["score"] < 0
 
 
-def test_next_byte_chances_add_up_to_one():
-    length, context = np.array([0, 0, 1, 1, 1]), np.array([0, 0, 97, 97, 98])
-    column, _, logs = suffix_tree.build_automaton(length, context, np.array([97, 98, 97, 98, 97]), np.array([900, 500, 10, 490, 890]))
-    assert np.allclose((10.0 ** logs[:, column]).sum(axis=1), 1, atol=1e-4) and len(logs) > 1
+def test_next_byte_chances_add_up_to_one(spark):
+    counts = {b"aaaaaaa": 900, b"aaaaaab": 10, b"bbbbbba": 490, b"bbbbbbb": 20}
+    runs = {context + bytes([k]): 0 for context in (b"aaaaaa", b"bbbbbb", b"cccccc") for k in range(256)} | counts
+    table = spark.createDataFrame([(int.from_bytes(run, "big"), n) for run, n in runs.items()], "value long, n long")
+    chances = {r["value"].to_bytes(7, "big"): r["chance"] for r in suffix_tree.next_byte_chances(table).collect()}
+    for context in (b"aaaaaa", b"bbbbbb", b"cccccc"):
+        assert sum(chances[context + bytes([k])] for k in range(256)) == pytest.approx(1)
+    assert chances[b"aaaaaaa"] > 0.95 and chances[b"bbbbbba"] > 0.9
+
+
+def test_the_suffix_tree_keeps_rare_contexts_of_a_large_corpus(spark):
+    rows = [(k, prose(5, 20_000)) for k in range(130)] + [(130, "zqxjv " * 30), (131, "zqxjv zqxjv")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    scores = {r["doc_id"]: r["score"] for r in suffix_tree.score_texts(docs, docs.where("doc_id < 131")).collect()}
+    assert scores[131] > -12
 
 
 def test_the_classifier_tells_held_out_junk(spark):
