@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.config import new_run_dir, table_path
-from keyflow.llm import classifier, jaccard, mixing, pieces, rules, suffix_tree, suffixes, vectors, warc
+from keyflow.llm import classifier, decontaminate, divergence, jaccard, mixing, pieces, rules, suffix_tree, suffixes, vectors, warc
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -83,3 +83,17 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
         warc.base32_sha1(F.col("payload")).alias("payload_digest"), "record_type", "refers_to",
     )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the word use of every source of the documents with that of its language's other sources."""
+    return divergence.audit_sources(read(spark, tables_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Say how much of each document repeats ten words or more of a benchmark item, and of which."""
+    found = decontaminate.benchmark_hits(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
