@@ -15,10 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush, heapreplace
-from itertools import chain, groupby, pairwise, repeat
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ from keyflow.llm.words import hash_words, row_of, slices, split_words
 
 SHARDS = 4096
 #: Postings that a task holds before it gives them away as a run.
-BLOCK_POSTINGS = 1_500_000
-#: Postings in one piece of a run, and rows in one batch of results.
-PIECE, BATCH = 4096, 50_000
+BLOCK_POSTINGS = 3_000_000
+#: Terms in one piece of a run, and rows in one batch of results.
+PIECE, BATCH = 1024, 50_000
 #: Cells of a block of terms by sources.
 CELLS = 2_000_000
 UNIT = 1_000_000_000
@@ -39,7 +41,10 @@ TERM_BYTES = np.full(256, 0x20, np.uint8)
 TERM_BYTES[0x61:0x7B] = TERM_BYTES[0x41:0x5B] = np.arange(0x61, 0x7B)
 TERM_BYTES[0x80:] = np.arange(0x80, 0x100)
 
-RUNS = "shard int, lang string, first string, terms array<string>, sources array<string>, counts array<long>, docs array<long>"
+RUNS = (
+    "shard int, lang string, first string, terms array<string>, docs array<long>, sizes array<long>,"
+    " sources array<string>, counts array<long>"
+)
 
 
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -51,72 +56,86 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(spaced, lower=False)
 
 
-def _postings(batch: pa.RecordBatch) -> pa.Table:
-    """Occurrences and documents of each term in each (lang, source), and an empty term for each such group."""
-    words, offsets = split_terms(batch.column("text"))
-    coded = words.dictionary_encode()
-    terms = pa.concat_arrays([coded.dictionary.cast(pa.large_string()), pa.array([""], pa.large_string())])
-    names = pa.table({"lang": batch.column("lang"), "source": batch.column("source")})
-    groups = names.group_by(["lang", "source"], use_threads=False).aggregate([])
-    place = {pair: k for k, pair in enumerate(zip(*(c.to_pylist() for c in groups.columns), strict=True))}
-    group = np.array([place[pair] for pair in zip(*(c.to_pylist() for c in names.columns), strict=True)], np.int64)
-
-    in_text, times = np.unique(row_of(offsets) * len(terms) + coded.indices.to_numpy(), return_counts=True)
-    in_group = group[in_text // len(terms)] * len(terms) + in_text % len(terms)
-    order = np.argsort(in_group, kind="stable")
-    values, first, docs = np.unique(in_group[order], return_index=True, return_counts=True)
-    counts = np.add.reduceat(times[order], first) if len(first) else times
-    values = np.append(values, np.arange(len(place)) * len(terms) + len(terms) - 1)
-    pad = lambda own: pa.array(np.append(own, np.zeros(len(place), np.int64)))
-    own = groups.take(pa.array(values // len(terms)))
-    return pa.table({"lang": own["lang"], "source": own["source"], "term": terms.take(pa.array(values % len(terms))), "count": pad(counts), "docs": pad(docs)})
-
-
-def _merged(block: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(block).group_by(["lang", "source", "term"], use_threads=False).aggregate([("count", "sum"), ("docs", "sum")])
-    return sums.rename_columns({"count_sum": "count", "docs_sum": "docs"})
-
-
-def _run(block: list[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """A block as one run: sorted by shard, language, term and source, and cut into pieces."""
-    rows = _merged(block).combine_chunks()
-    shard = pa.array((hash_words(rows["term"].combine_chunks()) % np.uint64(SHARDS)).astype(np.int32))
-    rows = rows.append_column("shard", shard).sort_by([(name, "ascending") for name in ("shard", "lang", "term", "source")]).combine_chunks()
-    lang = rows["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
-    shard = rows["shard"].to_numpy()
-    cut = np.append(True, (lang[1:] != lang[:-1]) | (shard[1:] != shard[:-1]))
-    starts = np.flatnonzero(cut)
-    sizes = np.diff(np.append(starts, len(rows)))
-    starts = np.concatenate([np.arange(a, a + n, PIECE) for a, n in zip(starts, sizes, strict=True)])
-    bounds = np.append(starts, len(rows))
-    for low in range(0, len(starts), 256):
-        own = bounds[low : low + 257]
-        part = rows.slice(own[0], own[-1] - own[0])
-        offsets = pa.array(own - own[0], pa.int32())
-        lists = lambda name, kind: pa.ListArray.from_arrays(offsets, part[name].combine_chunks().cast(kind))
-        heads = part.take(pa.array(own[:-1] - own[0]))
-        yield pa.RecordBatch.from_arrays(
-            [
-                heads["shard"].combine_chunks(), heads["lang"].combine_chunks().cast(pa.string()), heads["term"].combine_chunks().cast(pa.string()),
-                lists("term", pa.string()), lists("source", pa.string()), lists("count", pa.int64()), lists("docs", pa.int64()),
-            ],
-            names=["shard", "lang", "first", "terms", "sources", "counts", "docs"],
+def sums_of(values: np.ndarray, *numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct values in order, and the sum of each value's numbers."""
+    order = np.argsort(values)
+    values = values[order]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+    return values[first], *(np.add.reduceat(own[order], first) for own in numbers)
+
+
+class Block:
+    """Postings held in memory: how often each (lang, source) uses each term, and in how many texts."""
+
+    def __init__(self) -> None:
+        self.groups: dict[tuple[str, str], int] = {}
+        self.parts: list[tuple] = []
+        self.size = 0
+
+    def add(self, batch: pa.RecordBatch) -> None:
+        """Count the terms of some texts. Each of their groups also gets a posting for the empty term."""
+        pairs = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), strict=True)
+        group = np.array([self.groups.setdefault(pair, len(self.groups)) for pair in pairs], np.int64)
+        words, offsets = split_terms(batch.column("text"))
+        coded = words.dictionary_encode()
+        names = pa.concat_arrays([coded.dictionary.cast(pa.large_string()), pa.array([""], pa.large_string())])
+        in_text, times = np.unique((row_of(offsets) << 32) + coded.indices.to_numpy(), return_counts=True)
+        marks = (np.unique(group) << 32) + len(names) - 1
+        values, counts, docs = sums_of(
+            np.append((group[in_text >> 32] << 32) + (in_text & 0xFFFFFFFF), marks),
+            np.append(times, np.zeros_like(marks)), np.append(np.ones_like(times), np.zeros_like(marks)),
         )
+        terms = pa.DictionaryArray.from_arrays(pa.array(values & 0xFFFFFFFF, pa.int32()), names)
+        self.parts.append((terms, values >> 32, counts, docs))
+        self.size += len(values)
+
+    def run(self) -> Iterator[pa.RecordBatch]:
+        """The block as one run: entries sorted by shard, language and term, each with its sources, cut into pieces."""
+        chunks, *rest = zip(*self.parts, strict=True)
+        chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
+        names, (langs, sources) = chunks[-1].dictionary, zip(*self.groups, strict=True)
+        by_name = pc.sort_indices(names).to_numpy()
+        rank = np.empty(len(names), np.int64)
+        rank[by_name] = np.arange(len(names))
+        group, counts, docs = map(np.concatenate, rest)
+        values, counts, docs = sums_of((group << 32) + rank[np.concatenate([x.indices.to_numpy() for x in chunks])], counts, docs)
+
+        names, sources = names.cast(pa.string()).take(pa.array(by_name)), pa.array(sources)
+        group, term = values >> 32, values & 0xFFFFFFFF
+        shard = (hash_words(names) % np.uint64(SHARDS)).astype(np.int64)[term]
+        lang = np.unique(np.array(langs, object), return_inverse=True)[1][group]
+        order = np.lexsort((term, (shard << 32) + lang))
+        group, term, shard, lang, counts, docs = (x[order] for x in (group, term, shard, lang, counts, docs))
+
+        place = (shard << 32) + lang
+        entry = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (term[1:] != term[:-1])))
+        place = place[entry]
+        starts = np.append(np.flatnonzero(np.append(True, place[1:] != place[:-1])), len(entry))
+        starts = np.concatenate([np.arange(a, b, PIECE) for a, b in pairwise(starts)] + [starts[-1:]])
+        sizes, docs = np.diff(np.append(entry, len(order))), np.add.reduceat(docs, entry)
+        for low in range(0, len(starts) - 1, 1024):
+            bounds = starts[low : low + 1025]
+            a, b = bounds[0], bounds[-1]
+            held = np.append(entry, len(order))[bounds]
+            lists = lambda values, bounds: pa.ListArray.from_arrays(pa.array(bounds - bounds[0], pa.int32()), values)
+            heads = entry[bounds[:-1]]
+            yield pa.record_batch({
+                "shard": pa.array(shard[heads], pa.int32()), "lang": pa.array([langs[k] for k in group[heads]], pa.string()),
+                "first": names.take(pa.array(term[heads])), "terms": lists(names.take(pa.array(term[entry[a:b]])), bounds),
+                "docs": lists(pa.array(docs[a:b]), bounds), "sizes": lists(pa.array(sizes[a:b]), bounds),
+                "sources": lists(sources.take(pa.array(group[held[0] : held[-1]])), held), "counts": lists(pa.array(counts[held[0] : held[-1]]), held),
+            })
 
 
 def _index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block, size = [], 0
+    block = Block()
     for batch in slices(batches, "text"):
-        block.append(_postings(batch))
-        size += len(block[-1])
-        if size > BLOCK_POSTINGS:
-            block = [_merged(block)]
-            size = len(block[0])
-            if size > BLOCK_POSTINGS // 2:
-                yield from _run(block)
-                block, size = [], 0
-    if block:
-        yield from _run(block)
+        block.add(batch)
+        if block.size > BLOCK_POSTINGS:
+            yield from block.run()
+            block = Block()
+    if block.groups:
+        yield from block.run()
 
 
 def merge_runs(pieces: Iterable[tuple[tuple, Iterator[tuple]]]) -> Iterator[tuple]:
@@ -127,26 +146,42 @@ def merge_runs(pieces: Iterable[tuple[tuple, Iterator[tuple]]]) -> Iterator[tupl
     """
     heap = []
     for number, (start, entries) in enumerate(chain(pieces, [(None, iter(()))])):
-        while heap and (start is None or heap[0][0][0] < start):
-            top, place, rest = heap[0]
+        while heap and (start is None or heap[0][0] < start):
+            _, place, top, rest = heap[0]
             yield top
             following = next(rest, None)
             if following is None:
                 heappop(heap)
             else:
-                heapreplace(heap, (following, place, rest))
+                heapreplace(heap, (following[0], place, following, rest))
         if start is not None:
-            heappush(heap, (next(entries), number, entries))
+            heappush(heap, (start, number, next(entries), entries))
+
+
+def _entries(shard: int, lang: str, terms: list, docs: list, sizes: list, sources: list, counts: list) -> Iterator[tuple]:
+    start = 0
+    for term, in_docs, size in zip(terms, docs, sizes, strict=True):
+        yield (shard, lang, term), in_docs, sources[start : start + size], counts[start : start + size]
+        start += size
+
+
+def _lists(column: pa.ListArray) -> list[list]:
+    """A column of lists as Python lists; equal strings are one object."""
+    flat, bounds = column.flatten(), column.offsets.to_numpy()
+    if pa.types.is_string(flat.type):
+        coded = flat.dictionary_encode()
+        flat = np.array(coded.dictionary.to_pylist(), object)[coded.indices.to_numpy()]
+    items = (flat if isinstance(flat, np.ndarray) else flat.to_numpy()).tolist()
+    return [items[a:b] for a, b in pairwise((bounds - bounds[0]).tolist())]
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[tuple]]]:
     for batch in batches:
-        for at in range(len(batch)):
-            shard, lang, first, *lists = (column[at] for column in batch.columns)
-            shard, lang = shard.as_py(), lang.as_py()
-            terms, sources, counts, docs = (x.values.to_pylist() for x in lists)
-            keys = zip(repeat(shard, len(terms)), repeat(lang, len(terms)), terms, sources, strict=True)
-            yield (shard, lang, first.as_py(), ""), zip(keys, counts, docs, strict=True)
+        for start in range(0, len(batch), 256):
+            shard, lang, first, *lists = batch.slice(start, 256).columns
+            keys = zip(shard.to_pylist(), lang.to_pylist(), first.to_pylist(), strict=True)
+            for key, *own in zip(keys, *map(_lists, lists), strict=True):
+                yield key, _entries(*key[:2], *own)
 
 
 def _frequencies(least_docs: int):
@@ -154,17 +189,18 @@ def _frequencies(least_docs: int):
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
-        for (_, lang, term), entries in groupby(merge_runs(_pieces(batches)), key=lambda x: x[0][:3]):
-            counts: dict[str, int] = {}
-            in_docs = 0
-            for (*_, source), count, docs in entries:
-                counts[source] = counts.get(source, 0) + count
-                in_docs += docs
-            if in_docs >= least_docs or not term:
-                total, fresh = sum(counts.values()), int(term != "")
-                for source, count in counts.items():
-                    out.append((lang, source, term, count, total, fresh))
-                    fresh = 0
+        for (_, lang, term), entries in groupby(merge_runs(_pieces(batches)), key=itemgetter(0)):
+            found = list(entries)
+            if term and sum(entry[1] for entry in found) < least_docs:
+                continue
+            sums: dict[str, int] = {}
+            for *_, sources, counts in found:
+                for source, count in zip(sources, counts, strict=True):
+                    sums[source] = sums.get(source, 0) + count
+            total, fresh = sum(sums.values()), int(term != "")
+            for source, count in sums.items():
+                out.append((lang, source, term, count, total, fresh))
+                fresh = 0
             if len(out) >= BATCH:
                 yield _rows(out)
                 out = []

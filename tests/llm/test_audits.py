@@ -73,8 +73,8 @@ def test_small_blocks_give_the_same_sorted_runs(monkeypatch):
     merged = list(divergence.merge_runs(divergence._pieces(table.to_batches())))
     assert [entry[0] for entry in merged] == sorted(entry[0] for entry in merged)
     found = Counter()
-    for (*_, term, source), count, _ in merged:
-        found[source, term] += count
+    for (*_, term), _, sources, counts in merged:
+        found.update({(source, term): count for source, count in zip(sources, counts, strict=True)})
     want = Counter((f"s{k % 3}", t) for k, text in enumerate(texts) for t in TERM.findall(text))
     assert +found == want
 
