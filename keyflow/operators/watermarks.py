@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyflow.functions.time import HIGHEST, instant, later, window_start
 from keyflow.operators.rolling import usable
 from keyflow.operators.scan import Agg, Buckets, running
 
@@ -40,7 +41,7 @@ def with_watermark(
         readings, [Agg("_seen", "max", ts, exclusive=True)], keys=[], buckets=buckets,
         dedup="seq" if dedup else None,
     )
-    return out.withColumn(name, F.col("_seen") - F.lit(delay_s)).drop("_seen")
+    return out.withColumn(name, later("_seen", -delay_s)).drop("_seen")
 
 
 def ascending_watermark(
@@ -53,17 +54,43 @@ def ascending_watermark(
     )
 
 
+def delay_report(readings: DataFrame, shares: list[int], size_s: int = 15, ts: str = "ts_s", dedup: bool = False) -> DataFrame:
+    """The shortest watermark delay that keeps each wanted share of the readings in their windows.
+
+    ``shares`` are in ten-thousandths. A reading is kept if its window's end lies after the
+    watermark, so each reading has a shortest delay of its own. These are counted per second
+    and added up from the shortest on; the delay of a share is the first that reaches it.
+    One row per share: ``share``, ``delay_s``, ``kept`` (readings that this delay keeps) and
+    ``total``. Without readings all three are 0. The running sum has one row for each
+    different delay, so it doesn't grow with the readings.
+    """
+    seen = with_watermark(readings.select("seq", ts), 0, ts, "_clock", dedup=dedup)
+    end = later(window_start(ts, size_s), size_s)
+    wanted = F.when(F.col("_clock") >= end, F.coalesce(F.try_add(F.try_subtract(F.col("_clock"), end), F.lit(1)), F.lit(HIGHEST))).otherwise(F.lit(0))
+    counts = seen.select(wanted.cast("long").alias("delay_s"), F.lit(1).cast("long").alias("n"))
+    none = readings.sparkSession.range(1).select(F.lit(0).cast("long").alias("delay_s"), F.lit(0).cast("long").alias("n"))
+    counts = counts.groupBy("delay_s").agg(F.sum("n").alias("n")).union(none).groupBy("delay_s").agg(F.sum("n").alias("n"))
+    upto = Window.orderBy("delay_s").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.orderBy("delay_s").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = counts.select("delay_s", F.sum("n").over(upto).alias("kept"), F.sum("n").over(whole).alias("total"))
+    each = counts.withColumn("share", F.explode(F.array(*map(F.lit, shares))))
+    enough = each.filter(F.col("kept").cast("decimal(38,0)") * 10_000 >= F.col("share") * F.col("total").cast("decimal(20,0)"))
+    return enough.groupBy("share").agg(
+        F.min("delay_s").alias("delay_s"), F.min("kept").alias("kept"), F.first("total").alias("total")
+    )
+
+
 def window_bounds(ts: str = "ts_s", size_s: int = 15) -> dict[str, Column]:
     """Epoch-aligned tumbling window of a row, in epoch seconds."""
-    start = F.floor(F.col(ts) / size_s).cast("long") * size_s
-    return {"window_start": start, "window_end": start + size_s}
+    start = window_start(ts, size_s)
+    return {"window_start": start, "window_end": later(start, size_s)}
 
 
 def lateness_kind(wm: str = "wm", end: str = "window_end", lateness_s: int = 60) -> Column:
     w, e = F.col(wm), F.col(end)
     return (
         F.when(w.isNull() | (w < e), F.lit(ON_TIME))
-        .when(w < e + lateness_s, F.lit(UPDATE))
+        .when(w < later(e, lateness_s), F.lit(UPDATE))
         .otherwise(F.lit(LATE))
     )
 
@@ -93,8 +120,8 @@ def _window_result(df: DataFrame, key: str, ts: str, value: str, extra: list[Col
     return df.select(
         *extra,
         key,
-        F.timestamp_seconds("window_start").alias("window_start"),
-        F.timestamp_seconds("window_end").alias("window_end"),
+        instant("window_start").alias("window_start"),
+        instant("window_end").alias("window_end"),
         F.col("_best.s").alias("seq"),
         F.col("_best.t").alias(ts),
         F.col("_best.v").alias(value),
@@ -139,8 +166,8 @@ def event_window_count(
         .agg(F.count(F.lit(1)).alias("count"))
         .select(
             key,
-            F.timestamp_seconds("window_start").alias("window_start"),
-            F.timestamp_seconds("window_end").alias("window_end"),
+            instant("window_start").alias("window_start"),
+            instant("window_end").alias("window_end"),
             "count",
         )
     )
@@ -182,8 +209,8 @@ def allowed_lateness(
         F.lit(LATE).alias("kind"),
         F.col("seq").alias("trigger_seq"),
         key,
-        F.timestamp_seconds("window_start").alias("window_start"),
-        F.timestamp_seconds("window_end").alias("window_end"),
+        instant("window_start").alias("window_start"),
+        instant("window_end").alias("window_end"),
         "seq",
         ts,
         value,

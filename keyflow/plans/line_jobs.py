@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.config import ship_to_workers
+from keyflow.functions.time import instant
 from keyflow.operators import alerts, count_windows, partitioning, rolling, time_windows, transforms
 from keyflow.operators import watermarks as wm
 from keyflow.operators.dedup import MESSAGE_KEY
@@ -76,9 +77,6 @@ def line_length(spark: SparkSession, tables_dir: str) -> DataFrame:
 def explode_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transforms.explode_fields(_lines(spark, tables_dir).select("seq", "value"))
 
-#: Timestamps count microseconds in 64 bits.
-LAST_SECOND = (1 << 63) // 1_000_000 - 1
-
 
 def prefix_filter(spark: SparkSession, tables_dir: str, prefix: str = "sensor_1") -> DataFrame:
     return transforms.prefix_filter(_lines(spark, tables_dir).select("seq", "value"), prefix)
@@ -92,8 +90,7 @@ def text_file_echo(spark: SparkSession, tables_dir: str, label: str = "") -> Dat
 
 def event_time_echo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed readings with the event time taken from the record; null where no timestamp can hold it."""
-    held = F.when(F.col("ts_s").between(-LAST_SECOND, LAST_SECOND), F.col("ts_s"))
-    return _parsed(spark, tables_dir).withColumn("event_time", F.timestamp_seconds(held))
+    return _parsed(spark, tables_dir).withColumn("event_time", instant("ts_s"))
 
 
 def _usable_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:

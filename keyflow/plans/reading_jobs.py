@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.operators import count_windows, keyed_state, rolling, sessions, time_windows, transforms
+from keyflow.operators import count_windows, intervals, keyed_state, rolling, sessions, time_windows, transforms
 from keyflow.operators import watermarks as wm
 from keyflow.operators.dedup import distinct_deliveries
 from keyflow.operators.rolling import usable
@@ -98,6 +98,13 @@ def ascending_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def watermark_delay_report(
+    spark: SparkSession, tables_dir: str, shares: tuple[int, ...] = (9000, 9900, 9990, 9999, 10000)
+) -> DataFrame:
+    """How long the watermark must wait to keep each share (in ten-thousandths) of the readings."""
+    return wm.delay_report(_readings(spark, tables_dir), list(shares), dedup=True)
+
+
 def session_window_count(spark: SparkSession, tables_dir: str, gap_s: int = 60) -> DataFrame:
     """Readings per sensor and event-time session (gap of one minute)."""
     r = _readings(spark, tables_dir).select("seq", "sensor_id", "ts_s")
@@ -136,6 +143,16 @@ def keyed_latest_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_state.keyed_latest_map(r, _utc_day("ts_s"))
 
 
+def high_temperature_spells(spark: SparkSession, tables_dir: str, threshold: float = 30.0) -> DataFrame:
+    """When each sensor went above ``threshold``, for how long, and how hot it got."""
+    return intervals.high_spells(_readings(spark, tables_dir), threshold, dedup=True)
+
+
+def time_weighted_hours(spark: SparkSession, tables_dir: str, hold_s: int = 3600) -> DataFrame:
+    """Each sensor's hourly mean temperature, weighted by how long each reading held."""
+    return intervals.weighted_hours(_readings(spark, tables_dir), hold_s)
+
+
 def simulated_readings(
     spark: SparkSession, tables_dir: str, ticks: int = 100, seed: int = 0, start_ts: int = START_TS
 ) -> DataFrame:

@@ -155,7 +155,46 @@ STREAMING_WORD_COUNT_SQL = (
     + "\nSELECT line_id, pos, word, row_number() OVER (PARTITION BY word ORDER BY line_id, pos) AS count FROM t"
 )
 
+WATERMARK_DELAY_REPORT_SQL = (
+    DISTINCT_READINGS
+    + """,
+s AS (SELECT ts_s - ((ts_s % 15) + 15) % 15 + 15 AS window_end,
+             max(ts_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM d),
+c AS (SELECT delay_s, sum(count(*)) OVER (ORDER BY delay_s) AS kept, sum(count(*)) OVER () AS total
+      FROM (SELECT coalesce(greatest(seen - window_end + 1, 0), 0) AS delay_s FROM s) GROUP BY delay_s)
+SELECT CAST(share AS INTEGER) AS share, CAST(min(delay_s) AS BIGINT) AS delay_s, CAST(min(kept) AS BIGINT) AS kept,
+       CAST(any_value(total) AS BIGINT) AS total
+FROM c, (VALUES (9000), (9900), (9990), (9999), (10000)) v(share) WHERE kept * 10000 >= share * total GROUP BY share"""
+)
+
+HIGH_TEMPERATURE_SPELLS_SQL = (
+    DISTINCT_READINGS
+    + f""",
+r AS (SELECT *, temperature > 30 AS high, row_number() OVER o AS n, lead(ts_s) OVER o AS next_ts
+      FROM d WHERE {USABLE} WINDOW o AS (PARTITION BY sensor_id ORDER BY ts_s, seq)),
+g AS (SELECT *, n - row_number() OVER (PARTITION BY sensor_id ORDER BY n) AS spell FROM r WHERE high)
+SELECT sensor_id, arg_min(seq, n) AS first_seq, arg_min(ts_s, n) AS start_ts_s,
+       arg_max({{'t': next_ts}}, n).t AS end_ts_s, count(*) AS readings, max(temperature) AS max_temperature
+FROM g GROUP BY sensor_id, spell"""
+)
+
+TIME_WEIGHTED_HOURS_SQL = (
+    DISTINCT_READINGS
+    + f""",
+r AS (SELECT sensor_id, ts_s, arg_max(temperature, seq) AS t FROM d
+      WHERE {USABLE} AND abs(temperature) != 'Infinity'::DOUBLE GROUP BY ALL),
+h AS (SELECT *, least(ts_s + 3600, coalesce(lead(ts_s) OVER (PARTITION BY sensor_id ORDER BY ts_s), ts_s + 3600)) AS until FROM r),
+p AS (SELECT *, unnest(range(ts_s - ((ts_s % 3600) + 3600) % 3600, until, 3600)) AS hour FROM h)
+SELECT sensor_id, to_timestamp(hour) AS hour_start,
+       CAST(sum(least(until, hour + 3600) - greatest(ts_s, hour)) AS BIGINT) AS covered_s,
+       sum(t * (least(until, hour + 3600) - greatest(ts_s, hour))) / covered_s AS avg_temperature
+FROM p GROUP BY sensor_id, hour"""
+)
+
 ORACLES = {
+    "watermark_delay_report": WATERMARK_DELAY_REPORT_SQL,
+    "high_temperature_spells": HIGH_TEMPERATURE_SPELLS_SQL,
+    "time_weighted_hours": TIME_WEIGHTED_HOURS_SQL,
     "readings_dedup": READINGS_DEDUP_SQL,
     "id_length": ID_LENGTH_SQL,
     "latest_reading_per_sensor": LATEST_READING_PER_SENSOR_SQL,

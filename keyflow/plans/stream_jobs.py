@@ -18,7 +18,8 @@ from keyflow.sinks import index as index_sink
 from keyflow.sinks import jdbc as jdbc_sink
 from keyflow.sinks import kv as kv_sink
 from keyflow.sources.tables import read_table, stream_table
-from keyflow.streaming import jobs
+from keyflow.streaming import jobs, windows
+from keyflow.streaming.hourly import HourlyTable
 from keyflow.streaming.runner import MicroBatchJob
 
 
@@ -195,3 +196,20 @@ def kafka_etl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     job, _ = _run(spark, "kafka_etl_job", jobs.topic_etl_job, _lines_stream(spark, tables_dir),
                   output_mode="update")
     return job.output(spark, "messages")
+
+
+def stream_window_apply(
+    spark: SparkSession, tables_dir: str, function: windows.WindowFunction = windows.median_temperature,
+    schema: str = windows.MEDIAN_SCHEMA, run_dir: str | None = None,
+) -> DataFrame:
+    """What ``function`` makes of each sensor's 5 s arrival-time window, called once when the window closes."""
+    run_dir = run_dir or new_run_dir(spark, "stream_window_apply")
+    windows.run_window_function(stream_table(spark, tables_dir, "readings"), run_dir, function, schema)
+    return windows.window_results(spark, run_dir, function, schema)
+
+
+def hourly_sensor_table(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Hourly temperatures per sensor from raw lines; late readings correct the hour that they belong to."""
+    table = HourlyTable(run_dir or new_run_dir(spark, "hourly_sensor_table"))
+    table.run(stream_table(spark, tables_dir, "reading_lines"))
+    return table.read(spark)

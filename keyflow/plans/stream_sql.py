@@ -195,7 +195,24 @@ SELECT kafka_partition, kafka_offset,
 FROM first WHERE topic = 'sensor' AND reason IS NULL"""
 )
 
+STREAM_WINDOW_APPLY_SQL = (
+    DISTINCT_READINGS
+    + """
+SELECT sensor_id, (epoch_us(arrival_ts) // 5000000 + 1) * 5000 AS window_end_ms, count(*) AS count,
+       median(temperature) FILTER (WHERE isfinite(temperature)) AS median_temperature
+FROM d GROUP BY ALL"""
+)
+
+HOURLY_SENSOR_TABLE_SQL = f"""
+SELECT sensor_id, CASE WHEN ts_s BETWEEN -62135596800 AND 253402300799 THEN to_timestamp(ts_s - ((ts_s % 3600) + 3600) % 3600) END AS hour_start,
+       count(*) AS readings, min(temperature) FILTER (WHERE isfinite(temperature)) AS min_temperature,
+       max(temperature) FILTER (WHERE isfinite(temperature)) AS max_temperature,
+       avg(temperature) FILTER (WHERE isfinite(temperature)) AS avg_temperature
+FROM ({LAND_READING_LINES_SQL}) GROUP BY ALL"""
+
 ORACLES = {
+    "stream_window_apply": STREAM_WINDOW_APPLY_SQL,
+    "hourly_sensor_table": HOURLY_SENSOR_TABLE_SQL,
     "stream_jump_alerts": STREAM_JUMP_ALERTS_SQL,
     "alert_topic_publish": ALERT_TOPIC_PUBLISH_SQL,
     "stream_rolling_max": STREAM_ROLLING_MAX_SQL,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -47,6 +48,25 @@ def merge_index(before: DataFrame, documents: DataFrame) -> DataFrame:
     return kept.unionByName(documents.dropDuplicates(["doc_id"]))
 
 
+def repeated_documents(index: DataFrame) -> DataFrame:
+    """The ``doc_id`` of documents that a replay left, written without an id of their own.
+
+    A document is keyed if its id is ``<id>-<digits>``, as :func:`reading_documents` makes it.
+    Keyed ones stand for one reading each and stay. Of documents that agree in ``id``,
+    ``temp`` and ``ts``, an unkeyed one goes if there is a keyed one, or an unkeyed one with
+    a lower ``doc_id``. Documents with a null field stay. Each set of equal documents is
+    reduced to one row before it meets its members again.
+    """
+    suffix = F.substr("doc_id", F.length("id") + 1)
+    keyed = F.startswith("doc_id", "id") & suffix.rlike(r"\A-[0-9]+\z")
+    docs = index.dropna(subset=["id", "temp", "ts"]).withColumn("_keyed", keyed)
+    sets = docs.groupBy("id", "temp", "ts").agg(
+        F.count("*").alias("_n"), F.max("_keyed").alias("_any_keyed"), F.min(F.when(~F.col("_keyed"), F.col("doc_id"))).alias("_stays")
+    )
+    members = docs.join(sets.filter("_n > 1"), ["id", "temp", "ts"])
+    return members.filter(~F.col("_keyed") & (F.col("_any_keyed") | (F.col("doc_id") > F.col("_stays")))).select("doc_id")
+
+
 def bulk_body(docs: Iterable[dict], index: str, doc_type: str) -> str:
     lines = []
     for doc in docs:
@@ -57,6 +77,31 @@ def bulk_body(docs: Iterable[dict], index: str, doc_type: str) -> str:
     return "\n".join(lines) + "\n"
 
 
+def delete_body(doc_ids: Iterable[str], index: str, doc_type: str) -> str:
+    actions = ({"delete": {"_index": index, "_type": doc_type, "_id": doc_id}} for doc_id in doc_ids)
+    return "".join(json.dumps(action, separators=(",", ":"), ensure_ascii=False) + "\n" for action in actions)
+
+
+def delete_documents(
+    doc_ids: DataFrame,
+    client_factory: Callable[[], BulkClient],
+    index: str = "sensor",
+    doc_type: str = "readingdata",
+    chunk_docs: int = 1000,
+) -> None:
+    """Delete documents by ``doc_id`` in bulk requests, one client per partition. Repeating it changes nothing."""
+
+    def send(rows: Iterable) -> None:
+        client, ids = client_factory(), (r["doc_id"] for r in rows)
+        try:
+            while chunk := list(islice(ids, chunk_docs)):
+                client.bulk(delete_body(chunk, index, doc_type))
+        finally:
+            client.close()
+
+    doc_ids.select("doc_id").foreachPartition(send)
+
+
 def write_index(
     documents: DataFrame,
     client_factory: Callable[[], BulkClient],

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.functions.time import LOWEST, instant, later
 from keyflow.operators import count_windows, sessions
 from keyflow.operators import transforms
 from keyflow.operators import watermarks as wm
@@ -243,7 +244,7 @@ def _classify(batch: DataFrame, ctx: BatchContext, size_s: int, delay_s: int, la
     rows = batch.select("seq", "sensor_id", "ts_s", "temperature")
     marked = running(rows, [Agg("_seen", "max", "ts_s", exclusive=True)], keys=[], prior=clock)
     classified = (
-        marked.withColumn("wm", F.col("_seen") - F.lit(delay_s))
+        marked.withColumn("wm", later("_seen", -delay_s))
         .withColumns(wm.window_bounds("ts_s", size_s))
         .withColumn("kind", wm.lateness_kind("wm", "window_end", lateness_s))
     )
@@ -253,14 +254,14 @@ def _classify(batch: DataFrame, ctx: BatchContext, size_s: int, delay_s: int, la
     seen = max(v for v in (seen_before, batch_max) if v is not None) if (
         seen_before is not None or batch_max is not None) else None
     ctx.keep("clock", ctx.spark.createDataFrame([(seen,)], _schema(CLOCK_SCHEMA)))
-    final_wm = None if seen is None else seen - delay_s
+    final_wm = None if seen is None else max(seen - delay_s, LOWEST)
     return classified, final_wm
 
 
 def _closed(final_wm, end_col: str = "window_end", extra: int = 0):
     if final_wm is None:
         return F.lit(False)
-    return (F.col(end_col) + F.lit(extra)) <= F.lit(final_wm)
+    return later(end_col, extra) <= F.lit(final_wm)
 
 
 def window_min_job(run_dir: str, size_s: int = 15, delay_s: int = 2) -> MicroBatchJob:
@@ -288,8 +289,8 @@ def window_min_job(run_dir: str, size_s: int = 15, delay_s: int = 2) -> MicroBat
 def _window_rows(df: DataFrame) -> DataFrame:
     return df.select(
         "sensor_id",
-        F.timestamp_seconds("window_start").alias("window_start"),
-        F.timestamp_seconds("window_end").alias("window_end"),
+        instant("window_start").alias("window_start"),
+        instant("window_end").alias("window_end"),
         F.col("_best.s").alias("seq"), F.col("_best.t").alias("ts_s"), F.col("_best.v").alias("temperature"),
     )
 
@@ -326,7 +327,7 @@ def event_window_count_job(run_dir: str, size_s: int = 15, delay_s: int = 2) ->
 
 
 def _count_rows(df: DataFrame, seconds: bool = True) -> DataFrame:
-    conv = F.timestamp_seconds if seconds else F.timestamp_micros
+    conv = instant if seconds else F.timestamp_micros
     return df.select(
         "sensor_id", conv("window_start").alias("window_start"), conv("window_end").alias("window_end"),
         "count",
@@ -404,8 +405,8 @@ def allowed_lateness_job(
 def _emission_rows(df: DataFrame) -> DataFrame:
     return df.select(
         "kind", "trigger_seq", "sensor_id",
-        F.timestamp_seconds("window_start").alias("window_start"),
-        F.timestamp_seconds("window_end").alias("window_end"),
+        instant("window_start").alias("window_start"),
+        instant("window_end").alias("window_end"),
         F.col("_best.s").alias("seq"), F.col("_best.t").alias("ts_s"), F.col("_best.v").alias("temperature"),
     )
 

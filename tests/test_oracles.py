@@ -3,15 +3,16 @@
 import pytest
 
 from compare import assert_same
-from keyflow.plans import line_jobs, line_sql, reading_jobs, reading_sql, stream_jobs, stream_sql, text_jobs
+from keyflow.plans import line_jobs, line_sql, reading_jobs, reading_sql, sink_jobs, sink_sql, stream_jobs, stream_sql, text_jobs
 
 BATCH = {
     **{name: getattr(line_jobs, name) for name in line_sql.ORACLES},
     **{name: getattr(reading_jobs, name) for name in reading_sql.ORACLES if hasattr(reading_jobs, name)},
+    **{name: getattr(sink_jobs, name) for name in sink_sql.ORACLES},
     "batch_word_count": text_jobs.batch_word_count,
     "streaming_word_count": text_jobs.running_word_counts,
 }
-SQL = {**line_sql.ORACLES, **reading_sql.ORACLES}
+SQL = {**line_sql.ORACLES, **reading_sql.ORACLES, **sink_sql.ORACLES}
 
 
 @pytest.mark.parametrize("name", sorted(BATCH))
