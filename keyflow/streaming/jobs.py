@@ -137,8 +137,13 @@ def rolling_reduce_job(run_dir: str) -> MicroBatchJob:
 ALERT_SCHEMA = "seq bigint, sensor_id string, previous_temperature double, temperature double"
 
 
-def jump_alerts_job(run_dir: str, threshold: float = 10.0, publish: bool = False) -> MicroBatchJob:
-    """Jump alerts continued across batches; with ``publish`` the rows are topic messages."""
+def jump_alerts_job(
+    run_dir: str, threshold: float = 10.0, publish: bool = False, columns: list[str] | None = None
+) -> MicroBatchJob:
+    """Jump alerts continued across batches; with ``publish`` the rows are topic messages.
+
+    ``columns`` names further columns of the readings for the alerts to carry.
+    """
     diff = F.abs(F.col("temperature") - F.col("previous_temperature"))
     alerting = F.col("previous_temperature").isNotNull() & ~F.isnan(diff) & (diff >= F.lit(threshold))
 
@@ -146,7 +151,7 @@ def jump_alerts_job(run_dir: str, threshold: float = 10.0, publish: bool = False
         alerts_df = scanned.filter(alerting)
         if publish:
             return alerts_df.select("seq", alert_text().alias("value"))
-        return alerts_df.select("seq", "sensor_id", "previous_temperature", "temperature")
+        return alerts_df.select("seq", "sensor_id", "previous_temperature", "temperature", *columns or [])
 
     return keyed_scan_job(
         run_dir,
@@ -525,8 +530,9 @@ def kv_latest_job(run_dir: str) -> MicroBatchJob:
     """Latest temperature text per sensor, applied only when newer than what is stored."""
 
     def step(batch: DataFrame, ctx: BatchContext) -> None:
-        ctx.keep("hash", _apply_newer(ctx.prior("hash"), kv_sink.hash_updates(
-            batch.filter(F.col("temperature").isNotNull())), "field"))
+        updates = kv_sink.hash_updates(batch.filter(F.col("temperature").isNotNull()))
+        ctx.keep("hash", _apply_newer(ctx.prior("hash"), updates, "field"))
+        ctx.send("hash", updates)
 
     return MicroBatchJob(run_dir, step, {}, {"hash": _schema(HASH_STATE)})
 
@@ -550,6 +556,7 @@ def jdbc_upsert_job(run_dir: str) -> MicroBatchJob:
             F.col("sensor_id").alias("id"), F.col("temperature").alias("temp"), "seq"
         )
         ctx.keep("table", _apply_newer(ctx.prior("table"), latest, "id"))
+        ctx.send("table", latest)
 
     return MicroBatchJob(run_dir, step, {}, {"table": _schema(TABLE_STATE)})
 

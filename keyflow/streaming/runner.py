@@ -16,7 +16,11 @@ Both are overwritten when Spark replays a batch after a failure, and a batch
 reads only the state of the batch before it, so a replay produces the same
 files: results are written exactly once. The query's own checkpoint records
 which batches committed, so a restart resumes after the last one. Reading the
-state back from files also cuts the lineage every batch.
+state back from files also cuts the lineage every batch. States that no repeated batch
+can ask for any more are removed by the run that wrote them.
+
+A job may have writers for its outputs and sinks; :mod:`keyflow.streaming.delivery` makes
+writers that deliver each row once.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.streaming.delivery import Writer
+
 
 class BatchContext:
     """What one micro-batch of a :class:`MicroBatchJob` sees."""
@@ -43,12 +49,25 @@ class BatchContext:
         return self.job.state(self.spark, name, self.batch_id - 1)
 
     def emit(self, name: str, df: DataFrame) -> None:
-        """Write this batch's rows of output ``name``."""
+        """Write this batch's rows of output ``name``, and send them on if the job has a writer for it."""
         df.write.mode("overwrite").parquet(self.job.out_path(name, self.batch_id))
+        if name in self.job.writers:
+            self.job.writers[name](self.emitted(name), self.batch_id)
+
+    def emitted(self, name: str) -> DataFrame:
+        """What this batch wrote as output ``name``."""
+        return self.spark.read.schema(self.job.outputs[name]).parquet(self.job.out_path(name, self.batch_id))
+
+    def send(self, name: str, df: DataFrame) -> None:
+        """Send changes to the sink ``name`` if the job has a writer for it; they aren't kept here."""
+        if name in self.job.writers:
+            self.job.writers[name](df, self.batch_id)
 
     def keep(self, name: str, df: DataFrame) -> None:
         """Write state ``name`` as it stands after this batch."""
-        df.write.mode("overwrite").parquet(self.job.state_path(name, self.batch_id))
+        path = self.job.state_path(name, self.batch_id)
+        df.write.mode("overwrite").parquet(path)
+        self.job.written.append((self.batch_id, path))
 
 
 Step = Callable[[DataFrame, BatchContext], None]
@@ -64,12 +83,15 @@ class MicroBatchJob:
         outputs: dict[str, T.StructType],
         states: dict[str, T.StructType] | None = None,
         initial: dict[str, DataFrame] | None = None,
+        writers: dict[str, Writer] | None = None,
     ):
         self.run_dir = run_dir.rstrip("/")
         self.step = step
         self.outputs = outputs
         self.states = states or {}
         self.initial = initial or {}
+        self.writers = writers or {}
+        self.written: list[tuple[int, str]] = []
         self.last_batch = -1
 
     def out_path(self, name: str, batch_id: int) -> str:
@@ -94,6 +116,14 @@ class MicroBatchJob:
             self.step(batch, BatchContext(self, spark, batch_id))
         finally:
             batch.unpersist()
+        self.forget(spark, batch_id - 1)
+
+    def forget(self, spark: SparkSession, before: int) -> None:
+        """Remove the states that this object wrote for batches before ``before``: no repeated batch needs them."""
+        for path in [path for batch_id, path in self.written if batch_id < before]:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        self.written = [kept for kept in self.written if kept[0] >= before]
 
     def start(self, stream: DataFrame, checkpoint: str | None = None, available_now: bool = True,
               processing_time: str | None = None, output_mode: str = "append") -> StreamingQuery:
