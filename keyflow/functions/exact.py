@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 SMALLEST, LARGEST = 1e-3, 1e9
 
 
-def sum_parts(value: Column | str) -> tuple[Column, Column]:
-    """Two aggregates whose sum is the sum of ``value``: one over decimals, one over very large and very small doubles.
+def split(value: Column | str) -> tuple[Column, Column]:
+    """``value`` as a decimal, or as a double if it is very large or very small; the other one is null.
 
-    Both can be summed again. The first gives one result in any order and grouping; the
-    second is rounded as usual.
+    Sums of the first give one result in any order and grouping, sums of the second are
+    rounded as usual.
     """
     v = F.col(value) if isinstance(value, str) else value
     plain = F.abs(v).between(SMALLEST, LARGEST) | (v == 0)
-    return F.sum(F.when(plain, v).cast("decimal(28,18)")), F.sum(F.when(~plain, v))
+    return F.when(plain, v).cast("decimal(28,18)"), F.when(~plain, v)
 
 
 def total(decimals: Column | str, doubles: Column | str) -> Column:

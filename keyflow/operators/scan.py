@@ -18,61 +18,77 @@ phases:
    accumulated over all *earlier* buckets, which is joined back and combined
    with the in-bucket value.
 
-Every supported aggregate is associative, so the result equals the sequential
-scan exactly (sums up to floating-point association). When the input fits one
-bucket the second phase is skipped and the plan is a single window.
+Every supported aggregate is associative, and sums are added as decimals, so the
+result equals the sequential scan exactly, however the rows are cut. When the input
+fits one bucket the second phase is skipped and the plan is a single window.
 
-Bucket boundaries come from one cheap pass over the ordering column
-(:func:`plan_buckets`): the number of buckets is proportional to the row count,
-with a cap, so the summary stays small while buckets stay bounded.
+The rows are shuffled once. The summary is aggregated from the rows as they are read,
+so only its own few rows are shuffled for it. Bucket boundaries come from quantiles of
+the ordering column (:func:`plan_buckets`).
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket aimed for, and the most buckets one scan uses.
+from keyflow.functions import exact
+from keyflow.functions.time import HIGHEST
+
+# Rows per bucket aimed for.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 50_000
+#: Shares of the rows at which the width of the buckets may change. They lie close together at both ends, where
+#: single rows may be far off.
+SHARES = [0.0001, 0.001, 0.01, *(k / 16 for k in range(1, 16)), 0.99, 0.999, 0.9999]
 
 BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width ranges of an integer ordering column."""
+    """Ranges of an integer ordering column that hold about equally many rows.
+
+    Each segment ``(low, width, first)`` starts at the value ``low`` with bucket ``first``.
+    """
 
     column: str
-    low: int = 0
-    width: int = 1
+    segments: tuple[tuple[int, int, int], ...] = ((0, 1, 0),)
     count: int = 1
 
     def expr(self) -> Column:
         if self.count <= 1:
             return F.lit(0).cast("long")
-        return F.floor((F.col(self.column) - F.lit(self.low)) / F.lit(self.width)).cast("long")
+        ends = [first for _, _, first in self.segments[1:]] + [self.count]
+        bucket = F.lit(0).cast("long")
+        for (low, width, first), end in zip(self.segments, ends, strict=True):
+            inside = F.expr(f"coalesce(try_subtract(`{self.column}`, {low}), {HIGHEST}) div {width}")
+            bucket = F.when(F.col(self.column) >= low, F.least(inside + first, F.lit(end - 1))).otherwise(bucket)
+        return bucket
 
 
-def plan_buckets(
-    df: DataFrame,
-    column: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-) -> Buckets:
-    """Choose bucket ranges for ``column`` from its minimum, maximum and row count.
+def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
+    """Choose bucket ranges for ``column`` from its row count and, if one bucket isn't enough, its quantiles.
 
-    This runs one aggregation that reads a single column and returns one row.
+    Each of the two passes reads a single column and returns a few numbers. Between
+    quantiles the buckets have equal width, so one far-off value leaves the others as they are.
     """
     lo, hi, n = df.agg(F.min(column), F.max(column), F.count(F.lit(1))).first()
-    if not n or lo is None:
+    if not n or lo is None or n <= rows_per_bucket:
         return Buckets(column)
-    wanted = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    span = hi - lo + 1
-    width = max(1, -(-span // wanted))
-    return Buckets(column, int(lo), int(width), int(-(-span // width)))
+    quantiles = [int(q) for q in df.approxQuantile(column, SHARES, 0.00005)]
+    bounds = [lo, *(min(max(q, lo), hi) for q in quantiles), hi + 1]
+    shares = [b - a for a, b in pairwise([0, *SHARES, 1])]
+    segments, first = [], 0
+    for low, high, share in zip(bounds[:-1], bounds[1:], shares, strict=True):
+        if high > low:
+            width = -(-(high - low) // max(1, math.ceil(share * n / rows_per_bucket)))
+            segments.append((low, min(width, HIGHEST), first))
+            first += -(-(high - low) // width)
+    return Buckets(column, tuple(segments), first)
 
 
 @dataclass(frozen=True)
@@ -100,7 +116,7 @@ class Agg:
 _SUMMARY = {
     "max": F.max,
     "min": F.min,
-    "sum": F.sum,
+    "part": F.sum,
     "count": F.sum,  # summed from per-bucket counts
     "argmax": F.max,
     "argmin": F.min,
@@ -115,7 +131,7 @@ def _within(agg: Agg, ordered: Window, frame: Window) -> Column:
         return F.first(v).over(frame)
     if agg.kind == "count":
         return F.count(v).over(frame)
-    fn = {"max": F.max, "min": F.min, "sum": F.sum, "argmax": F.max, "argmin": F.min}[agg.kind]
+    fn = {"max": F.max, "min": F.min, "part": F.sum, "argmax": F.max, "argmin": F.min}[agg.kind]
     return fn(v).over(frame)
 
 
@@ -124,7 +140,7 @@ def _combine(kind: str, before: Column, inside: Column) -> Column:
         return F.greatest(before, inside)
     if kind in ("min", "argmin"):
         return F.least(before, inside)
-    if kind == "sum":
+    if kind in ("sum", "part"):
         return F.when(before.isNull(), inside).when(inside.isNull(), before).otherwise(before + inside)
     if kind == "count":
         return F.coalesce(before, F.lit(0)) + inside
@@ -157,6 +173,14 @@ def running(
     the value accumulated so far. It is combined like an earlier bucket. With no
     keys it is a single row.
     """
+    sums = [a for a in aggs if a.kind == "sum"]
+    if sums:
+        parts = [a for a in aggs if a.kind != "sum"]
+        for a in sums:
+            parts += [Agg(f"_{a.name}_{k}", "part", value, a.exclusive) for k, value in enumerate(exact.split(a.col()))]
+        out = running(df, parts, keys, order, buckets, dedup)
+        out = out.withColumns({a.name: exact.total(f"_{a.name}_0", f"_{a.name}_1") for a in sums})
+        return _with_prior(out.select(*df.columns, *[a.name for a in aggs]), aggs, list(keys or []), prior, df.columns)
     keys = list(keys or [])
     order = list(order or ["seq"])
     if buckets is None:
@@ -168,8 +192,8 @@ def running(
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
 
     if buckets.count > 1:
-        # Hash by (key, bucket) once; the window, the de-duplication and the
-        # bucket summary all reuse this partitioning.
+        # Hash by (key, bucket) once; the window, the de-duplication and the join
+        # with the summary all reuse this partitioning.
         staged = staged.repartition(*part)
 
     rows = staged
@@ -186,8 +210,8 @@ def running(
     rows = rows.withColumns({f"_in_{k}": v for k, v in inside.items()})
 
     # Phase 2: one summary row per (key, bucket) and the prefix over earlier buckets.
-    base = staged
-    if dedup:
+    base = df.withColumn(BUCKET, buckets.expr())
+    if dedup and any(a.kind in ("part", "count") for a in aggs):  # copies change nothing else
         base = base.dropDuplicates([*part, dedup])
     order_key = F.struct(*order) if len(order) > 1 else F.col(order[0])
     summary_cols = []
@@ -211,7 +235,7 @@ def running(
         elif a.kind == "last":
             prior_cols[f"_pre_{a.name}"] = F.last(s, ignorenulls=True).over(earlier)
         else:
-            fn = {"max": F.max, "min": F.min, "sum": F.sum, "count": F.sum,
+            fn = {"max": F.max, "min": F.min, "part": F.sum, "count": F.sum,
                   "argmax": F.max, "argmin": F.min}[a.kind]
             prior_cols[f"_pre_{a.name}"] = fn(s).over(earlier)
     prefix = summary.withColumns(prior_cols).select(*part, *prior_cols.keys())

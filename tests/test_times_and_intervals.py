@@ -7,7 +7,7 @@ import pytest
 
 from keyflow.operators import intervals
 from keyflow.operators import watermarks as wm
-from keyflow.operators.scan import Buckets
+from keyflow.operators.scan import Agg, plan_buckets, running
 from keyflow.sinks import index
 from keyflow.sinks.audit import audit
 
@@ -78,9 +78,7 @@ def test_spells_equal_a_plain_walk(spark, rows, monkeypatch):
 
 
 def split_running(rows, aggs, keys, order, dedup):
-    from keyflow.operators.scan import running
-
-    return running(rows, aggs, keys, order, buckets=Buckets("ts_s", 1_709_480_000, 4000, 20), dedup=dedup)
+    return running(rows, aggs, keys, order, buckets=plan_buckets(rows, order[0], 40), dedup=dedup)
 
 
 def test_weighted_hours_equal_a_walk_over_every_second(spark, rows):
@@ -135,3 +133,23 @@ def test_every_state_of_a_sink_entry(spark):
     due = spark.createDataFrame([("a", "1.0", 1.0), ("b", "1.0", 1.0), ("d", "4.0", 4.0), (None, "1.0", 1.0), ("e", "1.0", 1.0)], "sensor_id string, expected string, due_temperature double")
     found = {r["sensor_id"]: (r["entries"], r["status"]) for r in audit(held, due).collect()}
     assert found == {"a": (2, "current"), "b": (2, "stale"), "c": (1, "unfed"), "d": (0, "missing"), None: (1, "current"), "e": (1, "stale")}
+
+
+def test_one_far_off_row_leaves_no_oversized_range_and_sums_are_the_same(spark):
+    pick = random.Random(4)
+    rows = [(seq * 7, f"s{seq % 3 % 2}", seq, pick.choice([0.1, 0.2, 35.7, 1e-9, 1e12])) for seq in range(20_000)]
+    rows += [(2**62, "s0", 1, 0.3), (-(2**62), "s1", 1, 0.3)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    buckets = plan_buckets(table, "seq", 500)
+    sizes = [r["count"] for r in table.groupBy(buckets.expr().alias("b")).count().collect()]
+    assert max(sizes) <= 1000 and len(sizes) >= 40
+    sums = lambda own: {r["seq"]: r["s"] for r in running(table.filter("temperature between 0.1 and 40"), [Agg("s", "sum", "temperature")], ["sensor_id"], buckets=own).collect()}
+    assert sums(buckets) == sums(plan_buckets(table, "seq"))
+
+
+def test_a_split_scan_shuffles_the_rows_once(spark, capsys):
+    table = spark.range(5000).selectExpr("id seq", "id % 3 sensor_id", "id ts_s", "1.5D temperature")
+    scanned = running(table, [Agg("m", "max", "temperature")], ["sensor_id"], buckets=plan_buckets(table, "seq", 500), dedup="seq")
+    scanned.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in shuffles) == 1 and len(shuffles) <= 3
