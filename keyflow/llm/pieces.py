@@ -26,10 +26,10 @@ from keyflow.llm.tables import map_batches
 from keyflow.llm.words import BASE, INVERSE, mix, powers, slices
 
 SPACE = 0x20
-#: Longer runs without a space are cut here; sums of products stay in range.
-LONGEST = 48
+#: In longer runs without a space, the sums are rescaled every so many bytes and so stay in range.
+STRETCH = 32
 #: Texts are worked on in parts of about so many bytes: a part takes some hundred times its size in memory.
-PART_BYTES = 1 << 19
+PART_BYTES = 1 << 20
 BYTE_WEIGHT = 1e-5
 
 
@@ -137,16 +137,6 @@ def segment(data: np.ndarray, rows: np.ndarray, keys: np.ndarray, vocabulary: Vo
     cut = np.append(True, space[1:] & ~space[:-1])
     cut[rows[rows < len(data)]] = True
     starts = np.flatnonzero(cut)
-    lengths = np.diff(np.append(starts, len(data)))
-    if lengths.max(initial=0) > LONGEST:
-        for start, length in zip(starts[lengths > LONGEST], lengths[lengths > LONGEST], strict=True):
-            at = start + LONGEST
-            while at < start + length:
-                while at > start and (data[at] & 0xC0) == 0x80:
-                    at -= 1
-                cut[at] = True
-                at += LONGEST
-        starts = np.flatnonzero(cut)
     row = np.searchsorted(rows, starts, side="right") - 1
     state = mix(keys[row] + (starts - rows[row]).astype(np.uint64))
     parts = np.searchsorted(starts, np.arange(PART_BYTES, len(data), PART_BYTES)).tolist()
@@ -180,15 +170,27 @@ def _draw(data: np.ndarray, starts: np.ndarray, state: np.ndarray, vocabulary: V
     weight = vocabulary.weights[ids]
     reach = np.zeros(own[-1] + len(sizes))
     reach[own[:-1] + np.arange(len(sizes))] = 1
-    order = np.argsort(inside.astype(np.uint8), kind="stable")
+    order = np.argsort(inside.astype(np.uint8 if sizes.max() < 256 else np.int64), kind="stable")
     steps = np.append(0, np.cumsum(np.bincount(inside)))
-    for low, high in zip(steps[:-1], steps[1:], strict=True):
+    powers_of_two, widest = np.zeros(len(reach), np.int64), np.arange((ends - begins).max() + 1)
+    for step, (low, high) in enumerate(pairwise(steps)):
+        if step and step % STRETCH == 0:
+            long = np.flatnonzero(sizes > step)
+            at = own[long] + long + step
+            near = np.minimum(at[:, None] + widest, (own[long + 1] + long)[:, None])
+            power = np.frexp(reach[near].max(axis=1))[1]
+            reach[near] = np.ldexp(reach[near], -power[:, None])
+            powers_of_two[at] = power
         arc = order[low:high]
         np.add.at(reach, ends[arc], reach[begins[arc]] * weight[arc])
 
     order = np.argsort(ends, kind="stable")  # runs of each length are in order already
     begins, ends, ids = begins[order], ends[order], ids[order]
-    share = (reach[begins] * weight[order] / reach[ends] * 2.0**32).astype(np.int64)
+    chance = reach[begins] * weight[order] / reach[ends]
+    if sizes.max() > STRETCH:
+        power = np.cumsum(powers_of_two)
+        chance = np.ldexp(chance, power[begins] - power[ends])
+    share = (chance * 2.0**32).astype(np.int64)
     total = np.cumsum(share)
     group = np.append(True, ends[1:] != ends[:-1])
     before = (total - share)[group][np.cumsum(group) - 1]
@@ -246,6 +248,7 @@ def sample_pieces(docs: DataFrame, model_file: str, seed: int = 0, sharpness: fl
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. One row per input row:
     ``doc_id``, ``piece_ids``, ``n_pieces`` and ``lossless``. The same ``doc_id``, ``text`` and
     ``seed`` always give the same pieces, and a larger ``sharpness`` favours frequent ones.
+    A run without spaces has one lattice, however long it is, and is held in memory whole.
     Null and empty texts have no pieces. The driver reads ``model_file`` and sends the
     vocabulary to the executors.
     """

@@ -159,6 +159,32 @@ def test_a_sampled_cut_follows_the_weights_of_the_lattice():
     assert all(abs(cuts[cut] / 20_000 - w / total) < 0.02 for cut, w in weight.items())
 
 
+def test_cuts_of_a_long_run_follow_its_whole_lattice():
+    vocabulary, times = pieces.load_vocabulary(piece_model()), 4000
+    text = ("the" + "internationalisation" * 6 + "é中zzqx" * 12).encode()
+    names = {piece: i for i, piece in enumerate(vocabulary.pieces.to_pylist()) if piece and i not in set(vocabulary.byte_ids)}
+    starts = [k for k in range(len(text) + 1) if k == len(text) or text[k] & 0xC0 != 0x80]
+    arcs = []
+    for a, b in zip(starts, starts[1:], strict=False):  # a character without a piece is spelt in bytes
+        if text[a:b] not in names:
+            arcs += [(k, k + 1, vocabulary.weights[vocabulary.byte_ids[text[k]]]) for k in range(a, b)]
+    arcs += [(a, b, vocabulary.weights[names[text[a:b]]]) for a in starts for b in starts if a < b and text[a:b] in names]
+    forward, backward = [1.0] + [0.0] * len(text), [0.0] * len(text) + [1.0]
+    scale = 100.0  # a factor for each byte changes no chance and keeps the plain sums in range
+    for a, b, w in sorted(arcs):
+        forward[b] += forward[a] * w * scale ** (b - a)
+    for a, b, w in sorted(arcs, key=lambda arc: -arc[0]):
+        backward[a] += backward[b] * w * scale ** (b - a)
+    want = np.array(forward) * np.array(backward) / forward[-1]
+    data = np.frombuffer(text * times, np.uint8)
+    ids, counts = pieces.segment(data, np.arange(0, len(data), len(text)), np.arange(times).astype(np.uint64), vocabulary)
+    spelt = np.array([len(vocabulary.pieces[i].as_py()) for i in range(len(vocabulary.pieces))])
+    cuts = np.zeros(len(text) + 1)
+    for own in np.split(ids, np.cumsum(counts)[:-1]):
+        cuts[np.append(0, np.cumsum(spelt[own]))] += 1
+    assert len(text) > 200 and np.abs(cuts / times - want).max() < 0.04
+
+
 def test_word_counts_and_the_suffix_tree_score_texts(docs, texts):
     training = docs.where("doc_id % 7 != 2")
     counts = Counter(w for k, text in texts.items() if k % 7 != 2 for w in [*lowered(text), "\n"])
