@@ -20,6 +20,7 @@ from keyflow.sinks import jdbc as jdbc_sink
 from keyflow.sinks import kv as kv_sink
 from keyflow.sources.tables import read_table, stream_table
 from keyflow.streaming import jobs, windows
+from keyflow.streaming.connect import both_feeds, connect_job, newest_lines
 from keyflow.streaming.delivery import Writer
 from keyflow.streaming.hourly import HourlyTable
 from keyflow.streaming.line_log import folder_stream, line_log_job
@@ -275,3 +276,17 @@ def folder_lines(spark: SparkSession, folder: str, run_dir: str | None = None, m
     """The lines of text files that land in ``folder``, numbered in reading order: ``line_no, file_name, line``."""
     job, _ = _run(spark, "folder_lines", line_log_job, folder_stream(spark, folder, max_files), run_dir=run_dir)
     return job.output(spark, "lines")
+
+
+def stream_connect(spark: SparkSession, tables_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Each reading with its sensor's newest raw-line reading at its event time, whichever feed runs ahead.
+
+    Raw lines are first landed as typed readings, each once; that table is the second feed.
+    """
+    run_dir = run_dir or new_run_dir(spark, "stream_connect")
+    land_reading_lines(spark, tables_dir, f"{run_dir}/lines")
+    landed = spark.readStream.schema(jobs.LANDED_SCHEMA).parquet(f"{run_dir}/lines/out/readings/batch=*")
+    feeds = both_feeds(_readings(spark, tables_dir, max_files), landed)
+    job, last = _run(spark, "stream_connect", connect_job, feeds, run_dir=run_dir)
+    waiting = newest_lines(job.state(spark, "open", last))
+    return job.output(spark, "joined").union(waiting)

@@ -210,7 +210,21 @@ SELECT sensor_id, CASE WHEN ts_s BETWEEN -62135596800 AND 253402300799 THEN to_t
        avg(temperature) FILTER (WHERE isfinite(temperature)) AS avg_temperature
 FROM ({LAND_READING_LINES_SQL}) GROUP BY ALL"""
 
+STREAM_CONNECT_SQL = (
+    DISTINCT_READINGS
+    + f""",
+late AS (SELECT seq, ts_s < max(ts_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 62 AS is_late FROM d),
+r AS (SELECT d.* FROM d JOIN late USING (seq) WHERE NOT coalesce(is_late, false) AND isfinite(temperature)),
+landed AS ({LAND_READING_LINES_SQL}),
+marked AS (SELECT *, ts_s < max(ts_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 62 AS is_late FROM landed),
+l AS (SELECT sensor_id, ts_s, max(seq) AS seq, arg_max(temperature, seq) AS temperature FROM marked
+      WHERE NOT coalesce(is_late, false) AND isfinite(temperature) GROUP BY ALL)
+SELECT r.seq, r.sensor_id, r.ts_s, r.temperature, l.seq AS line_seq, l.ts_s AS line_ts_s, l.temperature AS line_temperature
+FROM r ASOF LEFT JOIN l ON r.sensor_id = l.sensor_id AND r.ts_s >= l.ts_s"""
+)
+
 ORACLES = {
+    "stream_connect": STREAM_CONNECT_SQL,
     "stream_window_apply": STREAM_WINDOW_APPLY_SQL,
     "hourly_sensor_table": HOURLY_SENSOR_TABLE_SQL,
     "stream_jump_alerts": STREAM_JUMP_ALERTS_SQL,

@@ -15,7 +15,7 @@ import pytest
 from keyflow.config import new_run_dir
 from keyflow.plans import stream_jobs
 from keyflow.sources.tables import stream_table
-from keyflow.streaming import delivery, jobs, line_log
+from keyflow.streaming import connect, delivery, jobs, line_log
 from keyflow.streaming.hourly import HourlyTable
 
 START = datetime(2024, 3, 4, tzinfo=timezone.utc)
@@ -139,6 +139,36 @@ def test_alerts_are_held_back_over_restarts(spark, readings, tmp_path):
     assert kept == sum(readings[-1][4] - at < timedelta(seconds=300) for at in sent.values())
 
 
+def test_two_feeds_give_the_same_rows_whichever_runs_ahead(spark, tmp_path):
+    pick = random.Random(8)
+    make = lambda seq, clock: (seq, f"s{pick.randint(0, 2)}", clock + 5 * seq - pick.choice([0, 0, 30, 61, 500]), pick.choice([None, math.nan, 1.5, 2.5]))
+    feeds = {side: [make(seq, 1_709_500_000 + 100 * side) for seq in range(300)] for side in (0, 1)}
+    in_time = {}
+    for side, rows in feeds.items():
+        seen, in_time[side] = None, []
+        for row in rows:
+            if (seen is None or row[2] >= seen - 62) and row[3] is not None and math.isfinite(row[3]):
+                in_time[side].append(row)
+            seen = row[2] if seen is None else max(seen, row[2])
+    want = set()
+    for seq, sensor, ts, t in in_time[1]:
+        line = max(((x[2], x[0], x[3]) for x in in_time[0] if x[1] == sensor and x[2] <= ts), default=(None,) * 3)
+        want.add((seq, sensor, ts, t, line[1], line[0], line[2]))
+    batch = lambda side, low, high: [(side, *row) for row in feeds[side][low:high]]
+    orders = {
+        "together": [batch(0, 0, 300) + batch(1, 0, 300)],
+        "lines first": [batch(0, 0, 150), batch(0, 150, 300), batch(1, 0, 100), batch(1, 100, 300)],
+        "readings first": [batch(1, 0, 200), batch(1, 200, 300) + batch(0, 0, 50), batch(0, 50, 300)],
+    }
+    for order in orders.values():
+        job = connect.connect_job(new_run_dir(spark, "test_connect"))
+        for number, rows in enumerate(order):
+            job(spark.createDataFrame(rows, connect.ROW), number)
+        waiting = connect.newest_lines(job.state(spark, "open", len(order) - 1))
+        found = job.output(spark, "joined").union(waiting).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+
+
 def test_landing_files_become_one_numbered_log(spark, tmp_path):
     pick = random.Random(2)
     texts = [[pick.choice(["", " two  words ", "é,中\r", "x" * 50]) for _ in range(n)] for n in (5000, 1, 0, 3000, 40)]
