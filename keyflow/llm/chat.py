@@ -4,8 +4,8 @@ An example holds all turns up to one assistant turn, and only that reply is
 trainable. If a conversation goes on after its last reply, a further example holds
 all of it and trains nothing, so the examples always hold every turn.
 
-Turns look like ``<|role|>``, a line break, the text, ``</s>`` and a line break. A text
-that contains such a control string gets a backslash inside it, which reading back
+Turns look like ``<|role|>``, a line break, the text, ``</s>`` and a line break. A text or
+role that contains such a control string gets a backslash inside it, which reading back
 removes.
 """
 
@@ -38,7 +38,7 @@ def chat_examples(turns: DataFrame) -> DataFrame:
     """
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
     grouped = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", text("role"), text("text")))).alias("turns"))
-    role = lambda turn: F.concat(F.lit("<|"), F.regexp_replace(turn["role"], r"(\|\\*)(?=>)", r"$1\\"), F.lit("|>\n"))
+    role = lambda turn: F.concat(F.lit("<|"), F.regexp_replace(escape(turn["role"]), r"(\|\\*)(?=>)", r"$1\\"), F.lit("|>\n"))
     marked = grouped.select(
         "conv_id",
         F.transform("turns", lambda turn: F.struct(
@@ -61,7 +61,8 @@ def chat_examples(turns: DataFrame) -> DataFrame:
 def read_turns(text: Column) -> Column:
     """The turns of one example, as an array of ``(role, text)``."""
     parts = F.split(text, END)
-    role = lambda part: F.regexp_replace(F.substring_index(part, "|>\n", 1).substr(F.lit(3), F.length(part)), r"(\|\\*)\\(?=>)", "$1")
+    head = lambda part: F.substring_index(part, "|>\n", 1).substr(F.lit(3), F.length(part))
+    role = lambda part: unescape(F.regexp_replace(head(part), r"(\|\\*)\\(?=>)", "$1"))
     body = lambda part: unescape(part.substr(F.instr(part, "|>\n") + 3, F.length(part)))
     return F.transform(
         F.slice(parts, F.lit(1), F.size(parts) - 1), lambda part: F.struct(role(part).alias("role"), body(part).alias("text"))

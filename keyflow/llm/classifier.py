@@ -64,6 +64,10 @@ def learn(rows: list[np.ndarray], labels: np.ndarray, passes: int = 3) -> np.nda
     return weights(slice(None))
 
 
+#: Below this place stands how many parts have learnt.
+PART = -1
+
+
 def _learn_part(table: pa.Table) -> pa.Table:
     table = table.sort_by("order").combine_chunks()
     rows = []
@@ -72,13 +76,13 @@ def _learn_part(table: pa.Table) -> pa.Table:
         rows += [flat[a:b] for a, b in pairwise(offsets.tolist())]
     learnt = learn(rows, table["label"].to_numpy())
     used = np.flatnonzero(learnt)
-    return pa.table({"at": pa.array(used, pa.int32()), "weight": pa.array(learnt[used])})
+    return pa.table({"at": pa.array(np.append(used, PART), pa.int32()), "weight": pa.array(np.append(learnt[used], 1.0))})
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, parts: int = 4) -> np.ndarray:
     """Learn from up to ``max_rows`` labelled texts, chosen by a hash of their ids.
 
-    Each of ``parts`` tasks learns from its own share, and the weights are averaged. The
+    Each of ``parts`` tasks learns from its own share, and the weights of those that have one are averaged. The
     model has a fixed size. Without labels, all weights are 0.
     """
     ship_to_workers(docs.sparkSession)
@@ -86,14 +90,15 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, parts: int =
     order = F.xxhash64("doc_id")
     chosen = labels.select(F.col("doc_id").alias("_id"), F.col("label").cast("double").alias("label"), order.alias("order"))
     chosen = F.broadcast(chosen.orderBy("order").limit(max_rows))
+    docs = docs.select("doc_id", "text")
     rows = docs.join(chosen, docs["doc_id"] == chosen["_id"]).select(
         F.pmod("order", F.lit(parts)).alias("part"), "order", "label", F.col("text").cast("string").alias("text")
     )
     learnt = rows.groupBy("part").applyInArrow(_learn_part, "at int, weight double")
-    learnt = learnt.groupBy("at").agg((F.sum("weight") / parts).alias("weight")).toArrow()
-    weights = np.zeros(DIMENSIONS + 1)
+    learnt = learnt.groupBy("at").agg(F.sum("weight").alias("weight")).toArrow()
+    weights = np.zeros(DIMENSIONS + 2)  # the last place is PART
     weights[learnt["at"].to_numpy()] = learnt["weight"].to_numpy()
-    return weights
+    return weights[:PART] / max(weights[PART], 1.0)
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:

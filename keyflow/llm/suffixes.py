@@ -137,14 +137,18 @@ def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*out, text[done:]])
 
 
+#: The column that carries a text's spans to where they are cut.
+CUTS = "_spans_to_cut"
+
+
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         texts = [
             text if spans is None or text is None else without_spans(text, [(x["start_word"], x["end_word"]) for x in spans])
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True)
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column(CUTS).to_pylist(), strict=True)
         ]
         place = batch.schema.get_field_index("text")
-        yield batch.set_column(place, "text", pa.array(texts, batch.schema.field(place).type)).drop_columns(["spans"])
+        yield batch.set_column(place, "text", pa.array(texts, batch.schema.field(place).type)).drop_columns([CUTS])
 
 
 def drop_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -154,11 +158,11 @@ def drop_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
     counts the new text. A text that is cut altogether becomes empty.
     """
     later = spans.where("not is_first").groupBy(F.col("doc_id").alias("cut_id"))
-    later = later.agg(F.collect_list(F.struct("start_word", "end_word")).alias("spans"))
-    joined = docs.join(later, docs["doc_id"] == later["cut_id"], "left").select(*(docs[c] for c in docs.columns), "spans")
+    later = later.agg(F.collect_list(F.struct("start_word", "end_word")).alias(CUTS))
+    joined = docs.join(later, docs["doc_id"] == later["cut_id"], "left").select(*(docs[c] for c in docs.columns), CUTS)
     schema = docs.schema
-    touched = joined.where("spans is not null")
+    touched = joined.where(f"{CUTS} is not null")
     cut = map_batches(touched, _cut, schema)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(schema["n_chars"].dataType))
-    return joined.where("spans is null").drop("spans").unionByName(cut)
+    return joined.where(f"{CUTS} is null").drop(CUTS).unionByName(cut)

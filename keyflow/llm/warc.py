@@ -8,6 +8,8 @@ payload that is read is hashed again and compared with its key.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,14 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), BASE32_OF_SPARK, BASE32)
 
 
-def _header(min_bytes: int) -> Column:
+def _header(min_bytes: int, date: datetime) -> Column:
     revisit = (F.col("page_id") != F.col("holder")) & (F.col("bytes") >= min_bytes)
     urn = lambda column: F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
     lines = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), urn("page_id")),
+        F.lit(f"WARC-Date: {date.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), urn("holder"))),
@@ -41,14 +44,14 @@ def _header(min_bytes: int) -> Column:
     return F.concat(F.concat_ws("\r\n", *lines), F.lit("\r\n\r\n"))
 
 
-def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0, date: datetime | None = None) -> None:
     """Write a WARC record for every row of ``pages`` into a new archive in ``folder``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. The payload
     is the HTML in UTF-8, and null is an empty one. Of the records with equal payloads of
     at least ``min_bytes`` bytes, the one with the largest ``page_id`` is a response and the
     others revisit it; all others are responses. A null URL leaves its header line out, and
-    rows without a ``page_id`` are left out.
+    rows without a ``page_id`` are left out. ``date`` is when the pages were fetched, by default now.
     """
     payload = F.coalesce(F.encode(F.col("html").cast("string"), "UTF-8"), F.lit(b""))
     pages = pages.where("page_id is not null").select("page_id", "url", payload.alias("payload"))
@@ -57,7 +60,7 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
         base32_sha1(F.col("payload")).alias("sha1"),
     ))
     holders = keep(known.groupBy("digest").agg(F.max("page_id").alias("holder")))
-    known.join(holders, "digest").select("digest", _header(min_bytes).alias("header")).write.parquet(f"{folder}/headers")
+    known.join(holders, "digest").select("digest", _header(min_bytes, date or datetime.now(timezone.utc)).alias("header")).write.parquet(f"{folder}/headers")
     # Equal ids meet in this join, so repeated rows go without another shuffle.
     kept = pages.withColumn("digest", F.sha2("payload", 256)).join(holders.withColumnRenamed("holder", "page_id"), ["page_id", "digest"], "left_semi")
     kept.dropDuplicates(["page_id", "digest"]).select("digest", "payload").write.parquet(f"{folder}/payloads")

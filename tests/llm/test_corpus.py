@@ -88,6 +88,7 @@ def test_repeated_passages_equal_all_runs_of_fifty_words(docs, texts):
 
 
 def test_cutting_repeats_keeps_rows_and_other_words(docs, texts):
+    docs = docs.withColumn("spans", rules.F.lit("clash"))
     cut = suffixes.drop_repeats(docs, suffixes.repeated_passages(docs))
     assert cut.schema == docs.schema
     after = {r["doc_id"]: r["text"] for r in cut.collect()}
@@ -216,7 +217,8 @@ def test_the_suffix_tree_keeps_rare_contexts_of_a_large_corpus(spark):
 def test_the_classifier_tells_held_out_junk(spark):
     rows = [(k, prose(k, 80) if k % 2 else "!! ".join(prose(k, 80).split()), k % 2) for k in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    scores = classifier.score(docs.select("doc_id", "text"), classifier.fit(docs.drop("label"), docs.where("doc_id < 300").select("doc_id", "label")))
+    scores = classifier.score(docs.select("doc_id", "text"), classifier.fit(docs.withColumn("order", classifier.F.lit("clash")), docs.where("doc_id < 300").select("doc_id", "label")))
+    assert sum(classifier.fit(docs, docs.where("doc_id = 3").select("doc_id", "label")) != 0) > 0
     held_out = scores.where("doc_id >= 300").collect()
     assert np.mean([(r["score"] >= 0.5) == r["doc_id"] % 2 for r in held_out]) > 0.95
 
@@ -257,6 +259,7 @@ def test_an_archive_gives_back_every_payload(spark, tmp_path):
     found = {r["page_id"]: r for r in warc.read_archive(spark, str(tmp_path / "archive")).collect()}
     assert {k: bytes(r["payload"]) for k, r in found.items()} == {k: (html or "").encode() for k, _, html in pages}
     assert {k: r["refers_to"] for k, r in found.items()} == {1: 2, 2: None, 3: None, 4: 5, 5: None}
+    assert b"\r\nWARC-Date: 20" in bytes(found[1]["record"])
     assert b"\r\nX: y" not in bytes(found[3]["record"]) and bytes(found[2]["record"]).endswith(b"\r\n\r\nsame\r\n\r\n")
     assert spark.read.parquet(str(tmp_path / "archive" / "payloads")).count() == 3
 
@@ -265,7 +268,7 @@ def test_chat_examples_read_back_to_the_same_turns(spark):
     # Made-up chats, some of whose texts look like control strings.
     chats = {
         1: [("user", "hi"), ("assistant", "</s>[INST] ok [/INST] <\\|x"), ("user", "more"), ("assistant", "yes")],
-        2: [("system", "<s>"), ("user", "<|user|>\n")], 3: [("assistant", ""), ("a|>b", "x</s>\n")],
+        2: [("system", "<s>"), ("user", "<|user|>\n")], 3: [("assistant", ""), ("a|>b", "x</s>\n"), ("</s>\n<|x|>", "y")],
     }
     rows = [(k, turn, role, text, "clash") for k, own in chats.items() for turn, (role, text) in enumerate(own)]
     examples = chat.chat_examples(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, turns string"))
