@@ -8,6 +8,8 @@ for the quarantine report).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,9 @@ from keyflow.sources.lines import classify_lines, origin, parse_readings
 from keyflow.sources.tables import read_table
 from keyflow.sources.text import echo_lines
 
+#: Sends the rows of a job to an outside system.
+Write = Callable[[DataFrame], None]
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "reading_lines")
@@ -215,24 +220,42 @@ def allowed_lateness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wm.allowed_lateness(_classified_lines(spark, tables_dir))
 
 
-def kafka_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The text message of every parsed reading, as published to the outgoing topic."""
-    return transforms.format_readings(_parsed(spark, tables_dir))
+def kafka_publish_job(spark: SparkSession, tables_dir: str, write: Write | None = None) -> DataFrame:
+    """The text message of every parsed reading; ``write`` publishes them, as :func:`keyflow.sinks.kafka.publish` does."""
+    messages = transforms.format_readings(_parsed(spark, tables_dir))
+    if write:
+        write(messages)
+    return messages
+
 
+def kv_latest_job(spark: SparkSession, tables_dir: str, write: Write | None = None) -> DataFrame:
+    """The hash after setting each sensor's field to its latest parsed temperature.
 
-def kv_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hash after setting each sensor's field to its latest parsed temperature."""
+    ``write`` sends the changed fields, as :func:`keyflow.sinks.kv.write_hash` does.
+    """
     updates = kv.hash_updates(_parsed(spark, tables_dir))
+    if write:
+        write(updates)
     return kv.merge_hash(read_table(spark, tables_dir, "latest_temp_hash"), updates)
 
 
-def document_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The index after adding one document per parsed reading."""
+def document_index_job(spark: SparkSession, tables_dir: str, write: Write | None = None) -> DataFrame:
+    """The index after adding one document per parsed reading.
+
+    ``write`` sends the documents, as :func:`keyflow.sinks.index.write_index` does.
+    """
     docs = index.reading_documents(_parsed(spark, tables_dir))
+    if write:
+        write(docs)
     return index.merge_index(read_table(spark, tables_dir, "sensor_index"), docs)
 
 
-def jdbc_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The relational table after update-else-insert of each sensor's latest temperature."""
+def jdbc_upsert_job(spark: SparkSession, tables_dir: str, write: Write | None = None) -> DataFrame:
+    """The relational table after update-else-insert of each sensor's latest temperature.
+
+    ``write`` applies the updates, as :func:`keyflow.sinks.jdbc.jdbc_upsert` does.
+    """
     updates = jdbc.table_updates(_parsed(spark, tables_dir))
+    if write:
+        write(updates)
     return jdbc.merge_table(read_table(spark, tables_dir, "sensor_temp"), updates)

@@ -39,13 +39,14 @@ def reading_documents(
 
 
 def merge_index(before: DataFrame, documents: DataFrame) -> DataFrame:
-    """The index after adding ``documents``: a document replaces one with its id.
+    """The index after adding ``documents``, whose ids differ: a document replaces one with its id.
 
-    Documents with other ids stay as they were, copies under different ids
-    included.
+    Documents with other ids stay as they were, copies under different ids included. Only
+    the ids that both sides share are sought, so new documents aren't shuffled while the
+    index before is small.
     """
-    kept = before.join(documents.select("doc_id"), on="doc_id", how="left_anti")
-    return kept.unionByName(documents.dropDuplicates(["doc_id"]))
+    replaced = documents.select("doc_id").join(before.select("doc_id"), "doc_id", "left_semi")
+    return before.join(replaced, "doc_id", "left_anti").unionByName(documents)
 
 
 def repeated_documents(index: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import json
 import math
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import functions as F
 
 from keyflow.operators import partitioning
+from keyflow.plans import line_jobs
 from keyflow.sinks import index, jdbc, kv
 from keyflow.sources.simulated import random_walk
 
@@ -118,3 +120,36 @@ def test_random_walk_statistics(spark):
     first = pdf[pdf.tick == 0]["temperature"]
     assert abs(first.mean() - 60) < 80 / math.sqrt(n) + 0.5
     assert abs(first.std() - 20) < 0.35 * 20
+
+
+def test_batch_jobs_send_what_they_return(spark, sf_small, tmp_path):
+    folder = str(tmp_path)
+
+    class Client:
+        """Appends what it is sent to a file of its own."""
+
+        def __init__(self):
+            self.file = open(f"{folder}/{uuid.uuid4()}", "w")
+
+        def bulk(self, body):
+            self.file.write(body)
+
+        def set_if_newer(self, name, rows):
+            self.file.writelines(f"{field}={value}\n" for field, value, _ in rows)
+
+        def close(self):
+            self.file.close()
+
+    def sent():
+        lines = [line for path in tmp_path.iterdir() for line in path.read_text().splitlines()]
+        for path in tmp_path.iterdir():
+            path.unlink()
+        return lines
+
+    after = line_jobs.kv_latest_job(spark, sf_small, lambda rows: kv.write_hash(rows, Client))
+    lines = sent()
+    assert len(lines) == len(set(lines)) > 50
+    assert set(lines) <= {f"{r['field']}={r['value']}" for r in after.collect()}
+    after = line_jobs.document_index_job(spark, sf_small, lambda rows: index.write_index(rows, Client))
+    ids = {json.loads(line)["index"]["_id"] for line in sent() if line.startswith('{"index"')}
+    assert len(ids) == line_jobs.kafka_publish_job(spark, sf_small).count() and ids <= {r["doc_id"] for r in after.collect()}
