@@ -76,7 +76,11 @@ def plan_buckets(df: DataFrame, column: str, rows_per_bucket: int = ROWS_PER_BUC
     Each of the two passes reads a single column and returns a few numbers. Between
     quantiles the buckets have equal width, so one far-off value leaves the others as they are.
     """
-    lo, hi, n = df.agg(F.min(column), F.max(column), F.count(F.lit(1))).first()
+    return ranges_of(df, column, *df.agg(F.min(column), F.max(column), F.count(F.lit(1))).first(), rows_per_bucket)
+
+
+def ranges_of(df: DataFrame, column: str, lo: int | None, hi: int | None, n: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
+    """:func:`plan_buckets` for a column whose bounds and row count are known."""
     if not n or lo is None or n <= rows_per_bucket:
         return Buckets(column)
     quantiles = [int(q) for q in df.approxQuantile(column, SHARES, 0.00005)]

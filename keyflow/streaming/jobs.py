@@ -30,7 +30,7 @@ from keyflow.operators import count_windows, sessions
 from keyflow.operators import transforms
 from keyflow.operators import watermarks as wm
 from keyflow.operators.rolling import usable
-from keyflow.operators.scan import Agg, running
+from keyflow.operators.scan import Agg, ranges_of, running
 from keyflow.operators.wordcount import tokenize
 from keyflow.sinks import index as index_sink
 from keyflow.sinks import jdbc as jdbc_sink
@@ -244,10 +244,15 @@ BEST = "struct<v: double, s: bigint, t: bigint>"
 
 
 def _classify(batch: DataFrame, ctx: BatchContext, size_s: int, delay_s: int, lateness_s: int):
-    """Rows with their per-row watermark, continued from the largest event time seen before."""
+    """Rows with their per-row watermark, continued from the largest event time seen before.
+
+    Also returns the watermark after the batch and the ranges of ``seq`` for further scans.
+    """
     clock = ctx.prior("clock")
     rows = batch.select("seq", "sensor_id", "ts_s", "temperature")
-    marked = running(rows, [Agg("_seen", "max", "ts_s", exclusive=True)], keys=[], prior=clock)
+    low, high, n, batch_max = rows.agg(F.min("seq"), F.max("seq"), F.count("*"), F.max("ts_s")).first()
+    buckets = ranges_of(rows, "seq", low, high, n)
+    marked = running(rows, [Agg("_seen", "max", "ts_s", exclusive=True)], keys=[], buckets=buckets, prior=clock)
     classified = (
         marked.withColumn("wm", later("_seen", -delay_s))
         .withColumns(wm.window_bounds("ts_s", size_s))
@@ -255,12 +260,11 @@ def _classify(batch: DataFrame, ctx: BatchContext, size_s: int, delay_s: int, la
     )
     before = clock.first()
     seen_before = before["_seen"] if before else None
-    batch_max = batch.agg(F.max("ts_s")).first()[0]
     seen = max(v for v in (seen_before, batch_max) if v is not None) if (
         seen_before is not None or batch_max is not None) else None
     ctx.keep("clock", ctx.spark.createDataFrame([(seen,)], _schema(CLOCK_SCHEMA)))
     final_wm = None if seen is None else max(seen - delay_s, LOWEST)
-    return classified, final_wm
+    return classified, final_wm, buckets
 
 
 def _closed(final_wm, end_col: str = "window_end", extra: int = 0):
@@ -274,7 +278,7 @@ def window_min_job(run_dir: str, size_s: int = 15, delay_s: int = 2) -> MicroBat
     open_schema = _schema(f"sensor_id string, window_start bigint, window_end bigint, _best {BEST}")
 
     def step(batch: DataFrame, ctx: BatchContext) -> None:
-        classified, final_wm = _classify(batch, ctx, size_s, delay_s, 0)
+        classified, final_wm, _ = _classify(batch, ctx, size_s, delay_s, 0)
         kept = classified.filter((F.col("kind") == wm.ON_TIME) & usable())
         best = F.struct(F.col("temperature").alias("v"), F.col("seq").alias("s"), F.col("ts_s").alias("t"))
         partial = kept.groupBy("sensor_id", "window_start", "window_end").agg(F.min(best).alias("_best"))
@@ -310,7 +314,7 @@ def event_window_count_job(run_dir: str, size_s: int = 15, delay_s: int = 2) ->
     open_schema = _schema("sensor_id string, window_start bigint, window_end bigint, count bigint")
 
     def step(batch: DataFrame, ctx: BatchContext) -> None:
-        classified, final_wm = _classify(batch, ctx, size_s, delay_s, 0)
+        classified, final_wm, _ = _classify(batch, ctx, size_s, delay_s, 0)
         partial = (
             classified.filter(F.col("kind") == wm.ON_TIME)
             .groupBy("sensor_id", "window_start", "window_end").agg(F.count(F.lit(1)).alias("count"))
@@ -358,13 +362,14 @@ def allowed_lateness_job(
     )
 
     def step(batch: DataFrame, ctx: BatchContext) -> None:
-        classified, final_wm = _classify(batch, ctx, size_s, delay_s, lateness_s)
-        rows = classified.filter(usable()).persist()
+        classified, final_wm, buckets = _classify(batch, ctx, size_s, delay_s, lateness_s)
+        classified = classified.persist()
+        rows = classified.filter(usable())
         best = F.struct(F.col("temperature").alias("v"), F.col("seq").alias("s"), F.col("ts_s").alias("t"))
         prior = ctx.prior("open")
         open_rows = rows.filter(F.col("kind").isin(wm.ON_TIME, wm.UPDATE)).withColumn("_cand", best)
         scanned = running(
-            open_rows, [Agg("_best", "argmin", "_cand")], keys=["sensor_id", "window_start"],
+            open_rows, [Agg("_best", "argmin", "_cand")], keys=["sensor_id", "window_start"], buckets=buckets,
             prior=prior.select("sensor_id", "window_start", F.col("all_best").alias("_best")),
         )
         updates = scanned.filter(F.col("kind") == wm.UPDATE).select(
@@ -398,7 +403,7 @@ def allowed_lateness_job(
         )
         ctx.keep("open", kept)
         merged.unpersist()
-        rows.unpersist()
+        classified.unpersist()
 
     return MicroBatchJob(
         run_dir, step,
