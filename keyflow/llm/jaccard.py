@@ -1,13 +1,16 @@
 """Similarity join of texts on their word shingles, by heavy and light sets.
 
-Two sets of similarity ``t`` must share one of their ``n - ceil(t * n) + 1``
-rarest shingles, and two of their ``n - ceil(t * n) + 2`` rarest. Large sets
-therefore post each rare shingle to an inverted list. Small sets post every pair
-of rare shingles instead, which meets far fewer strangers. A cost estimate sets
-the boundary between the two.
-
-"Rare" comes from a table of hashed counts over all texts. Any fixed order is
-valid there; a good one only keeps common passages out of the lists.
+Small sets enumerate subsets: two sets of similarity ``t`` share two of their
+``n - ceil(t * n) + 2`` rarest shingles, so every pair of those is posted. "Rare"
+comes from a table of hashed counts over all texts; any fixed order is valid there.
+
+Large sets have too many such pairs and go to inverted lists. A list for a single
+shingle would grow with the corpus, since unrelated texts share passages and common
+phrases. So each list stands for a group of shingles, the smallest ones under a few
+random orders. Two sets of similarity ``t`` agree on a group of ``g`` with a chance
+of ``t ** g``, and there are so many groups that similar sets miss each other in all
+of them less often than once in 10**11 pairs. A cost estimate sets the boundary
+between small and large.
 
 Sets in a list aren't compared pair by pair. Each is compared with the list's
 most central set, and then only sets that are still in different groups meet, in
@@ -30,9 +33,9 @@ from keyflow.llm.words import hash_words, mix, ngram_hashes, slices, split_words
 BUCKET_BITS = 19
 #: A block of sets to compare holds about so many shingles on each side, and a set counts as this many more.
 BLOCK_SHINGLES, SET_COST = 200_000, 200
-#: What one compared member of a list costs against one posted row, as measured.
-COMPARE_COST = 0.05
 LARGEST_SMALL_SET = 64
+#: Shingles in a group, and how often two sets at the threshold may miss each other in all groups.
+GROUP, MISS = 5, 1e-11
 PAIR_SALT = np.uint64(0x5851F42D4C957F2D)
 
 
@@ -60,7 +63,7 @@ def _measure(size: int):
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), size)
             for own in sets:
-                tally[own & np.uint64(len(tally) - 1)] += 1
+                tally[own >> np.uint64(64 - BUCKET_BITS)] += 1
             digests = np.array([int(mix(own).sum()) for own in sets], np.uint64).view(np.int64)
             yield pa.record_batch({
                 "bucket": pa.nulls(len(sets), pa.int32()), "doc_id": batch.column("doc_id"),
@@ -76,49 +79,67 @@ def _measure(size: int):
     return work
 
 
-def boundary(sizes: dict[int, int], tally: np.ndarray, percent: int) -> int:
-    """The size up to which posting pairs of rare shingles is cheaper than scanning the lists of single ones.
+def group_count(percent: int) -> int:
+    """How many groups of shingles a large set needs so that it meets every similar one."""
+    return int(np.ceil(np.log(MISS) / np.log1p(-min(percent / 100, 0.999) ** GROUP)))
+
+
+def boundary(sizes: dict[int, int], percent: int) -> int:
+    """The size up to which posting pairs of rare shingles takes fewer rows than posting groups.
 
-    ``sizes`` counts the small sets of each size. How many others share a shingle
-    follows from the sum of squares of the hashed counts, less what chance puts together.
+    ``sizes`` counts the small sets of each size. Sets just below the boundary post both.
     """
-    total = float(tally.sum())
-    squares = (float((tally.astype(float) ** 2).sum()) - total**2 / len(tally)) / (1 - 1 / len(tally))
-    scan = 1 + COMPARE_COST * max(0.0, squares / max(total, 1.0) - 1)
     n = np.arange(LARGEST_SMALL_SET + 1)
     rare = n - least_overlap(n, percent)
     count = np.array([sizes.get(int(k), 0) for k in n], float)
-    pairs, singles = np.cumsum(count * (rare + 2) * (rare + 1) / 2), np.cumsum(count * (rare + 1) * scan)
-    both = np.array([count[least_overlap(int(b) + 1, percent) : b + 1] @ (rare + 1)[least_overlap(int(b) + 1, percent) : b + 1] for b in n])
-    return int(np.argmin(pairs - singles + both * scan))
+    pairs, groups = np.cumsum(count * (rare + 2) * (rare + 1) / 2), np.cumsum(count) * group_count(percent)
+    both = np.array([count[least_overlap(int(b) + 1, percent) : b + 1].sum() for b in n]) * group_count(percent)
+    return int(np.argmin(pairs - groups + both))
+
+
+def smallest(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest product of the 32-bit ``values`` with each factor, modulo 2**32."""
+    out = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    for start in range(0, len(values), 2048):
+        np.minimum(out, (factors[:, None] * values[start : start + 2048]).min(axis=1), out=out)
+    return out
 
 
 def _post(size: int, percent: int, order: np.ndarray, weight: np.ndarray, light: int, group_rows: int):
+    groups = group_count(percent)
+    factors = (mix(np.arange(1, groups * GROUP + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+    back = np.array([pow(int(f), -1, 1 << 32) for f in factors], np.uint32)
+
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mask, shift = np.uint64(len(order) - 1), np.uint64(BUCKET_BITS)
+        shift, rest = np.uint64(64 - BUCKET_BITS), np.uint64((1 << (64 - BUCKET_BITS)) - 1)
         by_rank = np.sort(weight)
+        excess = lambda counts: np.maximum(counts - 2 * int(weight.mean()), 0) // group_rows + 1
+        done = set()
         for batch in slices(batches, "text"):
             keys, nodes, centres, salts = [], [], [], []
             for own in shingle_sets(batch.column("text"), size):
-                n = len(own)
-                if n < 2:
-                    continue  # only equal sets are similar
-                buckets = own & mask
-                node = int(mix(own).sum())
-                ranked = np.sort((order[buckets] << np.uint64(64 - BUCKET_BITS)) | (own >> shift))
-                rare = n - least_overlap(n, percent) + 1
-                rank = (ranked >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-                post, of = ranked[:0], [rank[:0]]
-                if n > light or n >= least_overlap(light + 1, percent):
-                    post, of = ranked[:rare], [rank[:rare]]
+                n, node = len(own), int(mix(own).sum())
+                if n < 2 or node in done:
+                    continue  # a set of one is only similar to equal sets, and those count as one
+                done.add(node)
+                buckets = own >> shift
+                post, held = [], []
                 if n <= light:
-                    first, second = np.triu_indices(min(rare + 1, n), 1)
-                    post = np.concatenate([post, mix(ranked[first] * PAIR_SALT + ranked[second])])
-                    of.append(rank[second])
+                    ranked = np.sort((order[buckets] << shift) | (own & rest))[: n - least_overlap(n, percent) + 2]
+                    first, second = np.triu_indices(len(ranked), 1)
+                    post.append(mix(ranked[first] * PAIR_SALT + ranked[second]))
+                    held.append(by_rank[(ranked[first] >> shift).astype(np.int64)])
+                if n >= least_overlap(light + 1, percent):
+                    least = smallest((own >> np.uint64(32)).astype(np.uint32), factors)
+                    key = np.arange(groups, dtype=np.uint64)
+                    for part in least.reshape(GROUP, groups).astype(np.uint64):
+                        key = mix(key * PAIR_SALT + part)
+                    post.append(key)
+                    held.append(weight[(least * back) >> np.uint32(32 - BUCKET_BITS)].reshape(GROUP, groups).min(axis=0))
+                post, spread = np.concatenate(post), excess(np.concatenate(held))
                 keys.append(post)
                 nodes.append(np.full(len(post), node, np.uint64))
                 centres.append(np.full(len(post), -int(1000 * weight[buckets].mean()), np.int64))
-                spread = by_rank[np.concatenate(of)] // group_rows + 1
                 salts.append(np.where(spread > 1, (node >> 1) % spread, -1).astype(np.int32))
             if keys:
                 yield pa.record_batch({
@@ -198,23 +219,11 @@ def _chunks(members: DataFrame, column: str, of: str) -> DataFrame:
     return members.join(total, "centre").withColumn(column, F.pmod(F.xxhash64("node"), of).cast("int"))
 
 
-def _promising(members: DataFrame, percent: int, light: int) -> DataFrame:
-    """Drop the members of a centre's lists that share too few rare shingles to be similar to any other member.
-
-    Similar sets share at least ``percent * (a + b) / (100 + percent)`` shingles, of which
-    the common ones can hold all but one of the ``percent`` / 100 of the larger set. So
-    two large sets of equal size meet in many lists. Of the members of one size, the one
-    in the most lists stands for all.
-    """
-    best = members.groupBy(F.col("centre").alias("other"), F.col("n").alias("other_n")).agg(
-        F.max(F.struct("keys", "node")).alias("best"), F.count("*").alias("times")
-    )
-    able = F.expr(
-        f"(node != best.node or times > 1) and 100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
-        f" and (least(n, other_n) <= {light} or least(keys, best.keys) >= 1"
-        f" + ceil({percent} * (n + other_n) / {100 + percent}) - ceil({percent} * greatest(n, other_n) / 100))"
-    )
-    return members.join(best, (members["centre"] == best["other"]) & able, "left_semi").drop("keys")
+def _promising(members: DataFrame, percent: int) -> DataFrame:
+    """Drop the members of a centre's lists whose size is too far from that of every other member."""
+    sizes = members.groupBy(F.col("centre").alias("other"), F.col("n").alias("other_n")).agg(F.count("*").alias("times"))
+    able = F.expr(f"(n != other_n or times > 1) and 100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
+    return members.join(sizes, (members["centre"] == sizes["other"]) & able, "left_semi")
 
 
 def _first_blocks(members: DataFrame) -> DataFrame:
@@ -263,20 +272,18 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 75, group_rows:
     order = np.empty(len(tally), np.uint64)
     order[np.argsort(tally, kind="stable")] = np.arange(len(tally), dtype=np.uint64)
     sizes = {r["n"]: r["count"] for r in texts.where(f"n <= {LARGEST_SMALL_SET}").groupBy("n").count().collect()}
-    light = boundary(sizes, tally, percent)
+    light = boundary(sizes, percent)
 
     posted = map_batches(
         docs, _post(size, percent, order, tally, light, group_rows), "key long, salt int, centre long, digest long"
     )
     lists = group_bounds(posted.select("key", "salt", F.struct("centre", "digest").alias("own")), "key", "own")
-    pairs = lists.groupBy("own.digest", F.col("first.digest").alias("middle")).agg(F.count("*").alias("keys"))
-    keys = pairs.groupBy("digest").agg(F.sum("keys").alias("keys"))
-    pairs = pairs.drop("keys").join(keys, "digest")
+    pairs = lists.select("own.digest", F.col("first.digest").alias("middle")).distinct()
 
     classes = texts.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("n").alias("n"))
     middles = classes.select(F.col("digest").alias("middle"), F.col("node").alias("centre"))
-    members = pairs.join(classes, "digest").join(middles, "middle").select("centre", "node", "n", "keys")
-    members = keep(_promising(keep(members), percent, light))
+    members = pairs.join(classes, "digest").join(middles, "middle").select("centre", "node", "n")
+    members = keep(_promising(keep(members), percent))
     wanted = members.select("node").union(members.select("centre")).distinct()
     rows = likely(docs.where("doc_id is not null"), wanted, "doc_id").join(wanted.toDF("doc_id"), "doc_id", "left_semi")
     sets = keep(map_batches(rows, _sets(size), "node long, shingles binary"))
