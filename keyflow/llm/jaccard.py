@@ -100,8 +100,8 @@ def boundary(sizes: dict[int, int], percent: int) -> int:
 def smallest(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The smallest product of the 32-bit ``values`` with each factor, modulo 2**32."""
     out = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
-    for start in range(0, len(values), 2048):
-        np.minimum(out, (factors[:, None] * values[start : start + 2048]).min(axis=1), out=out)
+    for start in range(0, len(values), 64):
+        np.minimum(out, (values[start : start + 64, None] * factors).min(axis=0), out=out)
     return out
 
 
@@ -112,8 +112,7 @@ def _post(size: int, percent: int, order: np.ndarray, weight: np.ndarray, light:
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shift, rest = np.uint64(64 - BUCKET_BITS), np.uint64((1 << (64 - BUCKET_BITS)) - 1)
-        by_rank = np.sort(weight)
-        excess = lambda counts: np.maximum(counts - 2 * int(weight.mean()), 0) // group_rows + 1
+        by_rank, usual = np.sort(weight), 2 * int(weight.mean())
         done = set()
         for batch in slices(batches, "text"):
             keys, nodes, centres, salts = [], [], [], []
@@ -136,7 +135,8 @@ def _post(size: int, percent: int, order: np.ndarray, weight: np.ndarray, light:
                         key = mix(key * PAIR_SALT + part)
                     post.append(key)
                     held.append(weight[(least * back) >> np.uint32(32 - BUCKET_BITS)].reshape(GROUP, groups).min(axis=0))
-                post, spread = np.concatenate(post), excess(np.concatenate(held))
+                post = np.concatenate(post)
+                spread = np.maximum(np.concatenate(held) - usual, 0) // group_rows + 1
                 keys.append(post)
                 nodes.append(np.full(len(post), node, np.uint64))
                 centres.append(np.full(len(post), -int(1000 * weight[buckets].mean()), np.int64))
