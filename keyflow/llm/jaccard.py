@@ -238,7 +238,7 @@ def _later_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
     root = groups.withColumnRenamed("root", "own")
     members = members.join(root, "node", "left").withColumn("own", F.coalesce("own", "node"))
     of_centre = groups.select(F.col("node").alias("centre"), F.col("root").alias("middle"))
-    members = members.join(of_centre, "centre", "left").withColumn("middle", F.coalesce("middle", "centre"))
+    members = keep(members.join(of_centre, "centre", "left").withColumn("middle", F.coalesce("middle", "centre")))
     apart = F.col("own") != F.col("middle")
     some = members.groupBy("centre").agg(F.count_if(apart).alias("apart"), F.count("*").alias("all"))
     members = members.join(some.where("apart > 0 and all > 1").select("centre"), "centre")
