@@ -261,7 +261,8 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 75, group_rows:
     ``doc_id`` that is reachable over similar pairs. Null, empty and blank texts have no
     shingles and stand alone. Rows that share a ``doc_id`` count as one document. Lists
     of over about ``group_rows`` members are split before their centre is sought.
-    Shingles are held as 64-bit hashes.
+    Shingles are held as 64-bit hashes. Two large sets at the threshold miss each other
+    about once in 10**11 pairs, see above; pairs that meet are compared exactly.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     measured = keep(map_batches(docs, _measure(size), "bucket int, doc_id long, n long, digest long"))
