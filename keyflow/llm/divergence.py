@@ -230,14 +230,28 @@ def term_frequencies(docs: DataFrame, least_docs: int = 30) -> DataFrame:
     return map_batches(dealt, _frequencies(least_docs), "lang string, source string, term string, n long, lang_n long, fresh long")
 
 
+def whole_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows sorted by ``lang`` and ``term`` anew, so that all rows of a term are in one batch."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        lang, term = batch.column("lang"), batch.column("term")
+        start = pc.index(pc.and_(pc.equal(lang, lang[-1]), pc.equal(term, term[-1])), True).as_py()
+        if start:
+            yield pa.concat_batches([*held, batch.slice(0, start)])
+            held = []
+        held.append(batch.slice(start))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _corrections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For sources ``a`` and ``b`` of a language, what terms of both add to the smaller chances.
 
     ``floor``, the chance of a term that a source lacks, is not larger for ``a``.
     """
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in whole_terms(batches):
         lang = batch.column("lang").dictionary_encode().indices.to_numpy()
         for low, high in pairwise([0, *(np.flatnonzero(np.diff(lang)) + 1).tolist(), len(batch)]):
             part = batch.slice(low, high - low)

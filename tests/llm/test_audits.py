@@ -60,6 +60,19 @@ def test_source_distances_equal_a_plain_count(spark):
     assert divergence.audit_sources(docs.limit(0)).count() == 0
 
 
+def test_source_distances_do_not_depend_on_the_size_of_batches(spark):
+    rows = [(prose(k, 40), "en" if k % 3 else "de", f"s{k % 7}") for k in range(200)]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 50)
+    try:
+        found = {tuple(r) for r in divergence.audit_sources(docs, least_docs=8, top=10).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert found == plain_audit(rows, 8, 5, 10)
+
+
 def test_small_blocks_give_the_same_sorted_runs(monkeypatch):
     import pyarrow as pa
 
