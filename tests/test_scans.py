@@ -179,3 +179,18 @@ def test_tumbling_count_window_drops_partial_block(spark):
     df = spark.createDataFrame([(i, "a", float(i)) for i in range(1, 26)], "seq long, sensor_id string, temperature double")
     got = [(r["block"], r["avg_temperature"]) for r in count_windows.tumbling_count_average(df).orderBy("block").collect()]
     assert got == [(1, 5.5), (2, 15.5)]
+
+
+def test_a_busy_key_stays_spread_when_a_scan_goes_on_from_earlier_rows(spark):
+    rows = spark.range(4000).selectExpr("id as seq", "'busy' as k")
+    prior = spark.createDataFrame([("busy", 100), ("other", 7)], "k string, n bigint")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        buckets = plan_buckets(rows, "seq", 200)
+        found = running(rows, [Agg("n", "count", F.lit(1))], ["k"], buckets=buckets, prior=prior)
+        found = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sorted((r["seq"], r["n"]) for r in found) == [(k, 101 + k) for k in range(4000)]
+    assert len({r["task"] for r in found}) > 2
