@@ -13,6 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyflow.config import new_run_dir
+from keyflow.operators import count_windows
+from keyflow.operators.rolling import usable
 from keyflow.plans import stream_jobs
 from keyflow.sources.tables import stream_table
 from keyflow.streaming import connect, delivery, jobs, line_log
@@ -234,3 +236,17 @@ def test_only_states_that_a_repeat_needs_are_left(spark, readings, tmp_path):
     job = jobs.keyed_count_job(run_dir)
     last = job.run(jobs.distinct_readings_stream(stream_table(spark, str(tmp_path), "readings", 1)))
     assert sorted(os.listdir(f"{run_dir}/state/keys".removeprefix("file:"))) == [f"batch={k}" for k in sorted((last - 1, last))]
+
+
+def test_a_job_remembers_a_bit_for_each_reading_and_drops_late_copies(spark, readings, tmp_path):
+    run_dir = new_run_dir(spark, "test_seen")
+    for number, part in enumerate(parts_of(readings, 4)):
+        land(str(tmp_path), "readings", READINGS, part + readings[:50] + part[:9], number)
+    job = jobs.count_window_avg_job(run_dir)
+    last = job.run(jobs.distinct_readings_stream(stream_table(spark, str(tmp_path), "readings", 1)))
+    assert job.state(spark, "seen", last).count() == math.ceil(len(readings) / 64)
+    once = spark.createDataFrame(readings, "seq long, sensor_id string, ts_s long, temperature double, arrival_ts timestamp")
+    want = count_windows.sliding_count_average(once.filter(usable()))
+    rounded = lambda rows: sorted((r["sensor_id"], r["n"], r["seq"], str(r["avg_temperature"])) for r in rows.collect())
+    assert last == 3 and rounded(job.output(spark, "rows")) == rounded(want)
+    assert job.state(spark, "tail", last).count() == 3 * 9
