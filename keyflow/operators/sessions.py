@@ -119,11 +119,20 @@ def sessions(
 def session_parts(
     readings: DataFrame, gap_s: int = 60, key: str = "sensor_id", ts: str = "ts_s"
 ) -> DataFrame:
-    """The sessions among some of the readings: key, ``first_ts``, ``last_ts`` and ``count``."""
-    started = session_starts(readings, gap_s, key, ts)
-    return started.groupBy(key, F.col("session_start").alias("first_ts")).agg(
+    """Sessions among some of the readings: key, ``first_ts``, ``last_ts`` and ``count``.
+
+    A session that spans several event-time buckets comes in one part for each, which
+    :func:`joined_parts` joins.
+    """
+    part = [key, BUCKET]
+    staged = readings.select(key, ts, plan_buckets(readings, ts).expr().alias(BUCKET)).repartition(*part)
+    w = Window.partitionBy(*part).orderBy(ts)
+    before = F.lag(ts, 1).over(w)
+    started = staged.withColumn("_start", F.when(before.isNull() | (F.col(ts) - before > gap_s), F.col(ts)))
+    started = started.withColumn("first_ts", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return started.groupBy(*part, "first_ts").agg(
         F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("count")
-    )
+    ).drop(BUCKET)
 
 
 def joined_parts(parts: DataFrame, gap_s: int = 60, key: str = "sensor_id") -> DataFrame:

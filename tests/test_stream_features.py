@@ -13,11 +13,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from keyflow.config import new_run_dir
-from keyflow.operators import count_windows
+from keyflow.operators import count_windows, sessions
 from keyflow.operators.rolling import usable
+from keyflow.operators.scan import plan_buckets
 from keyflow.plans import stream_jobs
 from keyflow.sources.tables import stream_table
-from keyflow.streaming import connect, delivery, jobs, line_log
+from keyflow.streaming import connect, delivery, jobs, line_log, runner
 from keyflow.streaming.hourly import HourlyTable
 
 START = datetime(2024, 3, 4, tzinfo=timezone.utc)
@@ -250,3 +251,38 @@ def test_a_job_remembers_a_bit_for_each_reading_and_drops_late_copies(spark, rea
     rounded = lambda rows: sorted((r["sensor_id"], r["n"], r["seq"], str(r["avg_temperature"])) for r in rows.collect())
     assert last == 3 and rounded(job.output(spark, "rows")) == rounded(want)
     assert job.state(spark, "tail", last).count() == 3 * 9
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_only_blocks_with_copies_are_looked_through(spark, readings, tmp_path, monkeypatch, most):
+    monkeypatch.setattr(runner, "MOST_REPEATED", most)
+    run_dir = new_run_dir(spark, "test_repeated")
+    land(str(tmp_path), "readings", READINGS, readings[:640] + readings[70:75], 0)
+    land(str(tmp_path), "readings", READINGS, readings[640:] + readings[:3] + readings[700:701], 1)
+    job = jobs.keyed_count_job(run_dir)
+    last = job.run(jobs.distinct_readings_stream(stream_table(spark, str(tmp_path), "readings", 1)))
+    blocks = [sorted(r["_block"] for r in job.state(spark, "repeated", k).collect()) for k in range(last + 1)]
+    assert blocks == [[1], [0, 10]]
+    assert sorted(r["seq"] for r in job.output(spark, "rows").collect()) == list(range(len(readings)))
+
+
+def test_a_larger_batch_is_shuffled_in_more_parts(spark, readings, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "ROWS_PER_PART", 10)
+    land(str(tmp_path), "readings", READINGS, readings, 0)
+    parts = []
+
+    def step(batch, ctx):
+        parts.append(ctx.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    job = runner.MicroBatchJob(new_run_dir(spark, "test_parts"), step, {})
+    job.run(jobs.distinct_readings_stream(stream_table(spark, str(tmp_path), "readings")))
+    assert parts == ["90"]
+
+
+def test_parts_of_sessions_join_over_ranges_of_time(spark, readings, monkeypatch):
+    rows = spark.createDataFrame(readings, "seq long, sensor_id string, ts_s long, temperature double, arrival_ts timestamp")
+    want = sorted(sessions.sessions(rows).collect())
+    monkeypatch.setattr(sessions, "plan_buckets", lambda df, column: plan_buckets(df, column, 20))
+    parts = sessions.session_parts(rows)
+    assert parts.count() > len(want)
+    assert sorted(sessions.joined_parts(parts).collect()) == want
