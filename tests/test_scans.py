@@ -7,11 +7,12 @@ buckets; the results must equal a sequential scan.
 import random
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.operators import alerts, count_windows, rolling, sessions
+from keyflow.operators import alerts, count_windows, rolling, scan, sessions
 from keyflow.operators import watermarks as wm
-from keyflow.operators.scan import Agg, plan_buckets, running
+from keyflow.operators.scan import Agg, plan_buckets, reached, running, summarised
 
 
 @pytest.fixture(scope="module")
@@ -194,3 +195,29 @@ def test_a_busy_key_stays_spread_when_a_scan_goes_on_from_earlier_rows(spark):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert sorted((r["seq"], r["n"]) for r in found) == [(k, 101 + k) for k in range(4000)]
     assert len({r["task"] for r in found}) > 2
+
+
+def test_ranges_of_a_long_column_take_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(scan, "ONE_IN", 2)
+    monkeypatch.setattr(scan, "LEAST_CHOSEN", 100)
+    monkeypatch.setattr(DataFrame, "approxQuantile", lambda *_: pytest.fail("the column was read again"))
+    rows = spark.range(4000).selectExpr("if(id = 0, -1000000000000, id) as seq")
+    buckets = plan_buckets(rows, "seq", 200)
+    sizes = [r["count"] for r in rows.groupBy(buckets.expr()).count().collect()]
+    assert len(sizes) >= 20 and max(sizes) <= 600
+
+
+@pytest.mark.parametrize("rows_per_bucket", [7, 1000])
+def test_a_summary_tells_what_a_scan_has_reached(spark, rows_per_bucket):
+    rows = spark.range(100).selectExpr("id as seq", "concat('k', id % 3) as k", "cast(id * 7 % 31 as double) as v")
+    aggs = [Agg("top", "max", "v"), Agg("n", "count", F.lit(1)), Agg("start", "first", "seq"), Agg("before", "last", "v", exclusive=True)]
+    prior = spark.createDataFrame([("k0", 99.0, 5, -1, 1.0), ("old", 2.0, 3, -2, 4.0)], "k string, top double, n bigint, start bigint, before double")
+    buckets = plan_buckets(rows, "seq", rows_per_bucket)
+    summary = summarised(rows, aggs, ["k"], ["seq"], buckets, prior=prior)
+    own = [(k, [i for i in range(100) if i % 3 == k]) for k in range(3)]
+    want = [(f"k{k}", float(max(i * 7 % 31 for i in ids)), len(ids), ids[0], float(ids[-1] * 7 % 31)) for k, ids in own]
+    want[0] = ("k0", 99.0, want[0][2] + 5, -1, want[0][4])
+    assert sorted(tuple(r) for r in reached(summary, aggs, ["k"]).collect()) == [*want, ("old", 2.0, 3, -2, 4.0)]
+    columns = ["seq", "top", "n", "start", "before"]
+    with_summary = running(rows, aggs, ["k"], buckets=buckets, summary=summary).select(columns)
+    assert sorted(with_summary.collect()) == sorted(running(rows, aggs, ["k"], buckets=buckets, prior=prior).select(columns).collect())
