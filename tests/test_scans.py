@@ -207,6 +207,16 @@ def test_ranges_of_a_long_column_take_one_pass(spark, monkeypatch):
     assert len(sizes) >= 20 and max(sizes) <= 600
 
 
+def test_rows_are_cut_into_no_more_ranges_than_they_need(spark):
+    rows = spark.range(4000).selectExpr("case id when 0 then -9223372036854775808 when 3999 then 9223372036854775807 else id * id end as seq")
+    buckets = plan_buckets(rows, "seq", 1000)
+    found = [tuple(r) for r in rows.select("seq", buckets.expr()).orderBy("seq").collect()]
+    places = [place for _, place in found]
+    assert places == sorted(places) and 0 <= places[0] and places[-1] < buckets.count <= 6
+    assert max(places.count(p) for p in set(places)) <= 1100
+    assert spark.sql("select cast(null as bigint) as seq").select(buckets.expr()).first()[0] == 0
+
+
 @pytest.mark.parametrize("rows_per_bucket", [7, 1000])
 def test_a_summary_tells_what_a_scan_has_reached(spark, rows_per_bucket):
     rows = spark.range(100).selectExpr("id as seq", "concat('k', id % 3) as k", "cast(id * 7 % 31 as double) as v")
